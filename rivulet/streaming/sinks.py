@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 from pyspark.sql.window import Window
 
 BATCH_COLUMN = "batch"
@@ -135,7 +136,13 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     reader = spark.read
     if schema:
         reader = reader.schema(f"{schema}, {BATCH_COLUMN} long")
-    df = reader.parquet(path)
+    try:
+        df = reader.parquet(path)
+    except AnalysisException:
+        if not schema:
+            raise
+        # No micro-batch has written a row yet: the table is empty.
+        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} long")
     return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
 
 
