@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +33,22 @@ def sum_by(df: DataFrame, value: str, *keys: str, name: str) -> DataFrame:
 def map_groups(
     df: DataFrame,
     keys: tuple[str, ...],
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable,
     schema: str,
+    *,
+    api: str = "arrow",
 ) -> DataFrame:
     """Call `fn` once per key with that key's rows; it may return any number of rows.
 
-    On a stream this runs per micro-batch and keeps no state.  A group is handed to
-    `fn` whole, so the micro-batch size (bounded by the source's files per trigger)
-    bounds the memory one call needs.
+    With `api="arrow"` the function takes and returns a `pyarrow.Table` (the cheaper
+    hand-over); with `api="pandas"` a `pandas.DataFrame`.  On a stream this runs per
+    micro-batch and keeps no state.  A group is handed to `fn` whole, so the
+    micro-batch size (bounded by the source's files per trigger) bounds the memory
+    one call needs.
     """
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    grouped = df.groupBy(*keys)
+    if api == "arrow":
+        return grouped.applyInArrow(fn, schema)
+    if api == "pandas":
+        return grouped.applyInPandas(fn, schema)
+    raise ValueError(f"api must be 'arrow' or 'pandas', not {api!r}")
