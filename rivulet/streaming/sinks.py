@@ -38,11 +38,10 @@ def state_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
 
     A stateful query keeps this many state partitions for its whole life (the value is
     stored in its checkpoint), so it should match the cluster's parallelism rather
-    than a default tuned for batch jobs.
+    than a default tuned for batch jobs.  Without `partitions`, the cluster's default
+    parallelism is used.
     """
-    if not partitions:
-        yield
-        return
+    partitions = partitions or default_state_width(spark)
     key = "spark.sql.shuffle.partitions"
     old = spark.conf.get(key)
     spark.conf.set(key, str(int(partitions)))
