@@ -32,23 +32,36 @@ from pyspark.sql.window import Window
 BATCH_COLUMN = "batch"
 
 
+# State store kept in RocksDB on local disk, for state that outgrows executor memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextlib.contextmanager
-def state_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Set the shuffle width a new streaming query starts with, then restore it.
+def state_width(spark: SparkSession, partitions: int | None, state_store: str | None = None) -> Iterator[None]:
+    """Set the shuffle width (and state store) a new streaming query starts with, then restore them.
 
     A stateful query keeps this many state partitions for its whole life (the value is
     stored in its checkpoint), so it should match the cluster's parallelism rather
     than a default tuned for batch jobs.  Without `partitions`, the cluster's default
-    parallelism is used.
+    parallelism is used.  `state_store="rocksdb"` keeps state in RocksDB instead of
+    executor memory, for state that grows with the number of keys ever seen.
     """
-    partitions = partitions or default_state_width(spark)
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(int(partitions)))
+    settings = {"spark.sql.shuffle.partitions": str(int(partitions or default_state_width(spark)))}
+    if state_store == "rocksdb":
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    elif state_store is not None:
+        raise ValueError(f"state_store must be None or 'rocksdb', not {state_store!r}")
+    old = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for key, value in old.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def default_state_width(spark: SparkSession) -> int:
@@ -76,10 +89,11 @@ def write_append(
     processing_time: str | None = None,
     query_name: str | None = None,
     partitions: int | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Append every result row once to the Parquet table at `path`."""
     writer = df.writeStream.format("parquet").outputMode("append").option("path", path)
-    with state_width(df.sparkSession, partitions):
+    with state_width(df.sparkSession, partitions, state_store):
         return _start(writer, checkpoint, available_now, processing_time, query_name)
 
 
@@ -110,6 +124,7 @@ def write_batches(
     processing_time: str | None = None,
     query_name: str | None = None,
     partitions: int | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Write each micro-batch's output to its own partition `batch=<id>` of `path`.
 
@@ -117,7 +132,7 @@ def write_batches(
     an ordinary batch job, which is how per-batch (stateless) aggregates are made.
     """
     writer = df.writeStream.outputMode(output_mode).foreachBatch(batch_writer(path, transform))
-    with state_width(df.sparkSession, partitions):
+    with state_width(df.sparkSession, partitions, state_store):
         return _start(writer, checkpoint, available_now, processing_time, query_name)
 
 

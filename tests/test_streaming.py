@@ -158,3 +158,42 @@ def test_processing_time_is_one_value_per_batch_and_never_goes_back(spark, landi
     by_value = {r.value: r.processingTime for r in rows}
     assert by_value["a,1,1"] == by_value["b,2,2"]
     assert by_value["a,1,1"] <= by_value["c,3,3"] <= by_value["d,4,4"]
+
+
+def test_deduplicated_spend_remembers_ids_across_a_restart(spark, landing, folder):
+    customers = landing("customers")
+    customers.land(["customerId,customerName", "1,Ann", "2,Bo"], "customers.csv")
+    sales = landing("sales")
+    header = "transactionId,customerId,itemId,amountPaid"
+    sales.land([header, "t1,1,i,10.0", "t2,2,i,1.0", ",1,i,0.5"])
+    work = os.path.join(folder, "job")
+    first = spend.customer_spend_deduplicated(spark, sales.root, customers.root, work, partitions=2)
+    assert sorted(tuple(r) for r in first.collect()) == [("1", 10.5), ("2", 1.0)]
+    # A resent copy of t1 after the restart, a new id, and another purchase without an id.
+    sales.land([header, "t1,1,i,10.0", "t3,2,i,4.0", ",1,i,0.25"])
+    second = spend.customer_spend_deduplicated(spark, sales.root, customers.root, work, partitions=2)
+    assert sorted(tuple(r) for r in second.collect()) == [("1", 10.75), ("2", 5.0)]
+
+
+def test_watermarked_windows_keep_watermark_and_state_across_a_restart(spark, landing, folder):
+    from rivulet.plans import ticks
+
+    csv_batches = [
+        ["1970-01-01 00:00:01,A,10", "1970-01-01 00:00:09,A,30", "1970-01-01 00:00:10,B,5"],
+        ["1970-01-01 00:00:25,A,7"],
+        ["1970-01-01 00:00:26,A,6", "not-a-time,A,1", "1970-01-01 00:00:27,B"],
+        ["1970-01-01 00:00:02,A,99", "1970-01-01 00:00:21,A,50"],
+    ]
+    split = landing("split")
+    for lines in csv_batches[:2]:
+        split.land(lines)
+    work = os.path.join(folder, "job")
+    ticks.csv_watermark_max(spark, split.root, work, partitions=2).collect()
+    for lines in csv_batches[2:]:
+        split.land(lines)
+    resumed = ticks.csv_watermark_max(spark, split.root, work, partitions=2)
+    unbroken = _land_all(lambda: landing("whole"), csv_batches)
+    once = ticks.csv_watermark_max(spark, unbroken.root, os.path.join(folder, "once"), partitions=2)
+    expected = [("A", 0, 30.0), ("A", 20, 50.0), ("B", 10, 5.0)]
+    assert sorted((r.symbol, _sec(r.window_start), r.max_value) for r in resumed.collect()) == expected
+    assert sorted((r.symbol, _sec(r.window_start), r.max_value) for r in once.collect()) == expected
