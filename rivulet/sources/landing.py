@@ -95,3 +95,13 @@ def landing_csv(
 def landing_log(spark: SparkSession, path: str) -> DataFrame:
     """An archived landing log: one row per delivered line, with its file and position."""
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, partitions: int) -> DataFrame:
+    """Spread a narrow source (few files per micro-batch) over `partitions` tasks.
+
+    This is a round-robin shuffle of the raw rows, so it pays off only when the step
+    after it is heavier than moving the rows; large files are already split by the
+    file source.
+    """
+    return df.repartition(int(partitions))

@@ -197,3 +197,12 @@ def test_watermarked_windows_keep_watermark_and_state_across_a_restart(spark, la
     expected = [("A", 0, 30.0), ("A", 20, 50.0), ("B", 10, 5.0)]
     assert sorted((r.symbol, _sec(r.window_start), r.max_value) for r in resumed.collect()) == expected
     assert sorted((r.symbol, _sec(r.window_start), r.max_value) for r in once.collect()) == expected
+
+
+def test_spreading_a_narrow_stream_changes_no_count(spark, landing, folder):
+    land = _land_all(landing, [["a b a", "c"], ["a c", ""]])
+    plain = words.running_word_count(spark, land.root, os.path.join(folder, "plain"), partitions=2)
+    spread = words.running_word_count(spark, land.root, os.path.join(folder, "spread"), partitions=2, spread_to=4)
+    assert sorted(tuple(r) for r in plain.collect()) == sorted(tuple(r) for r in spread.collect()) == [
+        ("", 1), ("a", 3), ("b", 1), ("c", 2)
+    ]
