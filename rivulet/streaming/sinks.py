@@ -97,8 +97,25 @@ def write_append(
         return _start(writer, checkpoint, available_now, processing_time, query_name)
 
 
-def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A `foreachBatch` function that overwrites partition `batch=<id>` of `path`."""
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder on whatever file system holds it (local, HDFS, object store)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
+def batch_writer(
+    path: str,
+    transform: Callable[[DataFrame, int], DataFrame] | None = None,
+    *,
+    keep_last: int | None = None,
+):
+    """A `foreachBatch` function that overwrites partition `batch=<id>` of `path`.
+
+    With `keep_last`, only that many of the newest partitions written by this writer
+    are kept; older ones it wrote itself are removed once a newer one is complete.
+    Partitions written by earlier runs are never touched.
+    """
+    written: list[int] = []
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         out = transform(batch_df, batch_id) if transform else batch_df
@@ -109,6 +126,10 @@ def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | N
             .partitionBy(BATCH_COLUMN)
             .parquet(path)
         )
+        if batch_id not in written:
+            written.append(batch_id)
+        while keep_last and len(written) > keep_last:
+            _remove_folder(batch_df.sparkSession, f"{path.rstrip('/')}/{BATCH_COLUMN}={written.pop(0)}")
 
     return write
 
@@ -125,13 +146,17 @@ def write_batches(
     query_name: str | None = None,
     partitions: int | None = None,
     state_store: str | None = None,
+    keep_snapshots: int = 2,
 ) -> StreamingQuery:
     """Write each micro-batch's output to its own partition `batch=<id>` of `path`.
 
     `transform`, when given, turns the micro-batch into the rows to write; it runs as
-    an ordinary batch job, which is how per-batch (stateless) aggregates are made.
+    an ordinary batch job, which is how per-batch (stateless) aggregates are made.  In
+    complete mode every partition is a whole snapshot, so only the newest
+    `keep_snapshots` written by this run are kept.
     """
-    writer = df.writeStream.outputMode(output_mode).foreachBatch(batch_writer(path, transform))
+    keep = keep_snapshots if output_mode == "complete" else None
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(batch_writer(path, transform, keep_last=keep))
     with state_width(df.sparkSession, partitions, state_store):
         return _start(writer, checkpoint, available_now, processing_time, query_name)
 

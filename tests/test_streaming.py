@@ -206,3 +206,12 @@ def test_spreading_a_narrow_stream_changes_no_count(spark, landing, folder):
     assert sorted(tuple(r) for r in plain.collect()) == sorted(tuple(r) for r in spread.collect()) == [
         ("", 1), ("a", 3), ("b", 1), ("c", 2)
     ]
+
+
+def test_complete_mode_keeps_only_the_newest_snapshots_of_its_run(spark, landing, folder):
+    land = _land_all(landing, WATERMARK_BATCHES)
+    sums = windowed(_ticks(spark, land.root), "time", "10 seconds", {"s": F.sum("value")})
+    work = os.path.join(folder, "job")
+    rows = jobs.complete(sums, work, partitions=2).collect()
+    assert sorted((_sec(r.window_start), r.s) for r in rows) == [(0, 139.0), (10, 5.0), (20, 63.0)]
+    assert sorted(n for n in os.listdir(os.path.join(work, "out")) if n.startswith("batch=")) == ["batch=2", "batch=3"]
