@@ -330,3 +330,10 @@ def shared_counts(sets: list[np.ndarray], query: np.ndarray, width: int = 4096)
         holds[owner[low:high], column[low:high] - first] = 1
         common += holds[query] @ holds[~query].T
     return common.astype(np.int64)
+
+
+def one_of_each(docs: DataFrame, **options) -> DataFrame:
+    """The documents without all but one of each group, in their own columns; null ids stay."""
+    id_col = options.get("id_col", "doc_id")
+    repeated = near_duplicates(docs, **options).where("not kept").select(id_col)
+    return docs.join(repeated, id_col, "left_anti").select(docs.columns)

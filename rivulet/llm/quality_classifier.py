@@ -142,3 +142,17 @@ def _scorer(model: Model, id_col: str):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(found))], [id_col, "score"])
 
     return scores
+
+
+def accepted(docs: DataFrame, model: Model, *, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows whose text scores at least `least`, in their own columns."""
+    number = docs.columns.index(text_col)
+    features = _scorer(model, "row")
+
+    def keep(batches):
+        for batch in batches:
+            rows = pa.RecordBatch.from_arrays([pa.array(range(batch.num_rows), pa.int64()), batch.column(number)], ["row", "text"])
+            scores = next(features([rows])).column(1).to_numpy()
+            yield batch.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

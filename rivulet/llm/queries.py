@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.llm import (
     chat_format,
     decontamination,
+    language_scores,
     mixing,
     near_duplicates,
     quality_classifier,
@@ -89,3 +90,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = warc.read_archives(spark, path)
     ids = [warc.record_number(name).alias(alias) for name, alias in (("record_id", "page_id"), ("refers_to", "refers_to"))]
     return records.select(ids[0], "payload_bytes", "payload_digest", "record_type", ids[1])
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with models that never saw a fifth of them."""
+    scores = language_scores.score(_table(spark, folder, "documents"), _fold(5) != 1)
+    return scores.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
