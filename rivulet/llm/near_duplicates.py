@@ -36,7 +36,7 @@ BAND = 8
 #: Standard deviations that an estimate may lie below the threshold and still be checked.
 MARGIN = 5.0
 #: A bucket's members are compared with its smallest one, then with this many times more in each round.
-MORE_HUBS = 16
+MORE_HUBS = 4
 #: Documents on either side of a block that is compared on full sets.
 BLOCK = 256
 
@@ -98,35 +98,35 @@ def _proposed(reps: DataFrame, scratch: Scratch, percent: int) -> tuple[DataFram
     """Pairs that may be links, and the clusters `id, component` that they form."""
     buckets = scratch.keep(reps.select("id", "registers").mapInArrow(_band_keys, "key long, id long"))
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = scratch.keep(buckets.join(shared.select("key"), "key"))
+    buckets = scratch.keep(buckets.join(shared.select("key"), "key").withColumn("cluster", F.col("id")))
     proposed = clusters = None
     hubs = 1
     while proposed is None or not buckets.isEmpty():
         first = _hubs(buckets, hubs)
-        pairs = buckets.join(first, "key").where("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-        found = scratch.keep(_likely(_across(pairs, clusters), reps, percent))
+        pairs = buckets.join(first, "key").where("id > hub and cluster <> hub_cluster")
+        pairs = pairs.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+        found = scratch.keep(_likely(pairs, reps, percent))
         if proposed is None or not found.isEmpty():
             known = found if clusters is None else _as_links(clusters).union(found.select("a", "b"))
             proposed = found if proposed is None else proposed.union(found)
             clusters = scratch.keep(connected_components(known.select("a", "b"), scratch))
-        rest = buckets.join(first.withColumnRenamed("hub", "id"), ["key", "id"], "left_anti")
-        buckets = scratch.keep(_unsettled(rest, clusters))
+        rest = buckets.join(first.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti")
+        buckets = scratch.keep(_unsettled(rest.select("key", "id"), clusters))
         hubs *= MORE_HUBS
     return proposed, clusters
 
 
 def _hubs(buckets: DataFrame, count: int) -> DataFrame:
     """The `count` smallest members of each bucket."""
+    hub = [F.col("id").alias("hub"), F.col("cluster").alias("hub_cluster")]
     if count == 1:
-        return buckets.groupBy("key").agg(F.min("id").alias("hub"))
+        return buckets.groupBy("key").agg(F.min(F.struct("id", "cluster")).alias("least")).select("key", "least.*").select("key", *hub)
     ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("id")))
-    return ranked.where(F.col("rank") <= count).select("key", F.col("id").alias("hub"))
+    return ranked.where(F.col("rank") <= count).select("key", *hub)
 
 
-def _across(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs `a, b` whose ends are not in one group yet."""
-    if groups is None:
-        return pairs
     for end in ("a", "b"):
         pairs = pairs.join(groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
     return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
@@ -134,14 +134,9 @@ def _across(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 def _unsettled(buckets: DataFrame, clusters: DataFrame) -> DataFrame:
     """The buckets whose remaining members are in more than one cluster."""
-    cluster = F.coalesce("component", "id")
-    mixed = (
-        buckets.join(clusters, "id", "left")
-        .groupBy("key")
-        .agg(F.min(cluster).alias("low"), F.max(cluster).alias("high"))
-        .where("low < high")
-    )
-    return buckets.join(mixed.select("key"), "key", "left_semi")
+    members = buckets.join(clusters, "id", "left").select("key", "id", F.coalesce("component", "id").alias("cluster"))
+    mixed = members.groupBy("key").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high")
+    return members.join(mixed.select("key"), "key", "left_semi")
 
 
 def _outside(clusters: DataFrame, groups: DataFrame) -> DataFrame:
