@@ -17,15 +17,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # An integer of at most 15 digits with an optional minus sign: epoch milliseconds.
-EPOCH_MS_PATTERN = r"^-?[0-9]{1,15}$"
+EPOCH_MS_PATTERN = r"^-?[0-9]{1,15}\z"
 
 # The number inside a decimal field: sign, digits with an optional fraction, exponent.
 DECIMAL_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-# A whole decimal field: the number with optional whitespace around it.
-DECIMAL_PATTERN = r"^\s*" + DECIMAL_NUMBER + r"\s*$"
+# A whole decimal field: the number with optional spaces around it, no other white space.
+DECIMAL_PATTERN = r"^ *" + DECIMAL_NUMBER + r" *\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,6 +49,12 @@ def decimal_or_null(c: Column | str) -> Column:
     return F.when(is_decimal(c), F.regexp_extract(c, DECIMAL_NUMBER, 0).try_cast("double"))
 
 
+def doubles_as_text(schema: StructType) -> StructType:
+    """The schema with its top-level doubles as strings, for `decimal_or_null` to convert."""
+    text = lambda f: StructField(f.name, StringType(), f.nullable) if isinstance(f.dataType, DoubleType) else f
+    return StructType([text(f) for f in schema.fields])
+
+
 def epoch_ms_to_timestamp(c: Column | str) -> Column:
     """The field as a timestamp when it is epoch milliseconds, else null."""
     c = _col(c)

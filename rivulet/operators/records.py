@@ -25,9 +25,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from rivulet.functions.parsing import (
     decimal_or_null,
+    doubles_as_text,
     epoch_ms_to_timestamp,
     field,
     is_decimal,
@@ -120,7 +122,11 @@ def reject_lines(lines: DataFrame, layout: LineLayout, *, value_col: str = "valu
 
 def csv_fields(value: Column, schema: str, options: dict[str, str] | None = None) -> Column:
     """A CSV line parsed under a declared schema, as a struct (bad fields become null)."""
-    return F.from_csv(value, schema, {"mode": "PERMISSIVE", **(options or {})})
+    declared = StructType.fromDDL(schema)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in doubles_as_text(declared))
+    record = F.from_csv(value, fields, {"mode": "PERMISSIVE", **(options or {})})
+    typed = lambda f: decimal_or_null(record[f.name]) if isinstance(f.dataType, DoubleType) else record[f.name]
+    return F.struct(*(typed(f).alias(f.name) for f in declared.fields))
 
 
 def amount_is_usable(value: Column) -> Column:

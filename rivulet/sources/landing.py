@@ -22,10 +22,15 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
+
+from rivulet.functions.parsing import decimal_or_null, doubles_as_text
 
 LINE_SCHEMA = "value string"
 
+# Longer than any backlog: a stream otherwise skips files a week older than the newest it saw.
+MAX_FILE_AGE = "36500d"
+
 
 def _root_pattern(root: str) -> str:
     """A regular expression matching the landing root inside a file URI."""
@@ -43,6 +48,8 @@ def relative_file_name(root: str) -> Column:
 def _reader(spark: SparkSession, stream: bool, max_files_per_trigger: int | None):
     reader = spark.readStream if stream else spark.read
     reader = reader.option("recursiveFileLookup", "true")
+    if stream:
+        reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader
@@ -63,8 +70,11 @@ def landing_lines(
     stream: bool = True,
     max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
-    """Text lines of the landed files: `value, file_name, arrived_at`."""
-    df = _reader(spark, stream, max_files_per_trigger).format("text").load(root)
+    """Text lines of the landed files: `value, file_name, arrived_at`.
+
+    Only a line feed ends a line; a carriage return stays part of its text.
+    """
+    df = _reader(spark, stream, max_files_per_trigger).format("text").option("lineSep", "\n").load(root)
     return _with_file_columns(df, root, ["value"])
 
 
@@ -82,14 +92,17 @@ def landing_csv(
 
     With `header=True` the first line of every file is its header and gives no row.
     Fields that do not fit their declared type become null; the rest of the row is kept.
+    Doubles are read by the library's rule for decimals, which refuses `NaN`, `Infinity`
+    and type suffixes.
     """
-    reader = _reader(spark, stream, max_files_per_trigger).format("csv").schema(schema)
+    declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    reader = _reader(spark, stream, max_files_per_trigger).format("csv").schema(doubles_as_text(declared))
     reader = reader.option("header", str(header).lower()).option("mode", "PERMISSIVE")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     df = reader.load(root)
-    names = [f.name for f in (schema.fields if isinstance(schema, StructType) else df.schema.fields)]
-    return _with_file_columns(df, root, names)
+    df = df.withColumns({f.name: decimal_or_null(f.name) for f in declared.fields if isinstance(f.dataType, DoubleType)})
+    return _with_file_columns(df, root, declared.names)
 
 
 def landing_log(spark: SparkSession, path: str) -> DataFrame:

@@ -37,7 +37,9 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 @contextlib.contextmanager
-def state_width(spark: SparkSession, partitions: int | None, state_store: str | None = None) -> Iterator[None]:
+def state_width(
+    spark: SparkSession, partitions: int | None, state_store: str | None = None, *, empty_batches: bool = True
+) -> Iterator[None]:
     """Set the shuffle width (and state store) a new streaming query starts with, then restore them.
 
     A stateful query keeps this many state partitions for its whole life (the value is
@@ -45,8 +47,14 @@ def state_width(spark: SparkSession, partitions: int | None, state_store: str |
     than a default tuned for batch jobs.  Without `partitions`, the cluster's default
     parallelism is used.  `state_store="rocksdb"` keeps state in RocksDB instead of
     executor memory, for state that grows with the number of keys ever seen.
+
+    Spark ends a run with an empty batch that moves the watermark on, so the next run
+    would refuse rows that an unbroken one keeps.  `empty_batches=False` leaves it out;
+    append mode needs it to write the windows that closed last.
     """
     settings = {"spark.sql.shuffle.partitions": str(int(partitions or default_state_width(spark)))}
+    if not empty_batches:
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     if state_store == "rocksdb":
         settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     elif state_store is not None:
@@ -157,7 +165,7 @@ def write_batches(
     """
     keep = keep_snapshots if output_mode == "complete" else None
     writer = df.writeStream.outputMode(output_mode).foreachBatch(batch_writer(path, transform, keep_last=keep))
-    with state_width(df.sparkSession, partitions, state_store):
+    with state_width(df.sparkSession, partitions, state_store, empty_batches=output_mode == "append"):
         return _start(writer, checkpoint, available_now, processing_time, query_name)
 
 
