@@ -10,8 +10,8 @@ groups.  Sketches only propose links:
 2. Bands of registers are hashed to buckets.  The members of a bucket are compared with
    its smallest members by their registers, whose agreement estimates the similarity
    once chance agreement is taken out.  Pairs far below the threshold are dropped; the
-   others join their ends to a cluster.  This goes on until each bucket lies in one
-   cluster, so thousands of near copies cost each of them a few comparisons.
+   others join their ends to a cluster.  Thousands of near copies thus cost each of them
+   a few comparisons.  Members left in several clusters after that form one.
 3. The pairs that the registers proposed are confirmed on the full sets.  Where a cluster
    still falls into several groups, the documents outside its largest group are compared
    with all its members on full sets, block by block.
@@ -35,8 +35,8 @@ MANTISSA_BITS = 10
 BAND = 8
 #: Standard deviations that an estimate may lie below the threshold and still be checked.
 MARGIN = 5.0
-#: A bucket's members are compared with its smallest one, then with this many times more in each round.
-MORE_HUBS = 4
+#: Smallest members that the others of a bucket are compared with, in each round.
+HUBS = (1, 4)
 #: Documents on either side of a block that is compared on full sets.
 BLOCK = 256
 
@@ -100,8 +100,7 @@ def _proposed(reps: DataFrame, scratch: Scratch, percent: int) -> tuple[DataFram
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = scratch.keep(buckets.join(shared.select("key"), "key").withColumn("cluster", F.col("id")))
     proposed = clusters = None
-    hubs = 1
-    while proposed is None or not buckets.isEmpty():
+    for hubs in HUBS:
         first = _hubs(buckets, hubs)
         pairs = buckets.join(first, "key").where("id > hub and cluster <> hub_cluster")
         pairs = pairs.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
@@ -112,7 +111,11 @@ def _proposed(reps: DataFrame, scratch: Scratch, percent: int) -> tuple[DataFram
             clusters = scratch.keep(connected_components(known.select("a", "b"), scratch))
         rest = buckets.join(first.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti")
         buckets = scratch.keep(_unsettled(rest.select("key", "id"), clusters))
-        hubs *= MORE_HUBS
+    # What is left are crowded buckets; comparing them in blocks costs less than pair by pair.
+    crowds = buckets.groupBy("key").agg(F.min("id").alias("b")).join(buckets.select("key", "id"), "key")
+    crowds = scratch.keep(crowds.where("id <> b").select(F.col("id").alias("a"), "b").distinct())
+    if not crowds.isEmpty():
+        clusters = scratch.keep(connected_components(_as_links(clusters).union(crowds), scratch))
     return proposed, clusters
 
 
