@@ -13,7 +13,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import quotes, spend, ticks, trades, words
+from rivulet.operators.quarantine import quarantine
+from rivulet.operators.records import QUOTES, TICKS, TRADES
+from rivulet.plans import intake, quotes, spend, ticks, trades, words
+from rivulet.session import job_folder
 from rivulet.sources.landing import landing_log
 
 
@@ -27,8 +30,8 @@ def quote_parse(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def quote_rejects(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Quote lines that do not parse, with their file."""
-    return quotes.quote_rejects(_log(spark, log_dir, "quote_lines"))
+    """Quote lines that do not parse, with their file, written to a quarantine table."""
+    return quarantine(quotes.quote_rejects(_log(spark, log_dir, "quote_lines")), job_folder(spark, "quote_rejects"))
 
 
 def quote_late_rows(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -52,8 +55,32 @@ def tick_csv_late_rows(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def trade_rejects(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Trade lines that do not parse, with their file."""
-    return trades.trade_rejects(_log(spark, log_dir, "trade_lines"))
+    """Trade lines that do not parse, with their file, written to a quarantine table."""
+    return quarantine(trades.trade_rejects(_log(spark, log_dir, "trade_lines")), job_folder(spark, "trade_rejects"))
+
+
+def trade_rejects_by_reason(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Trade lines of the exchange and the desk that do not parse, each with the rule it breaks."""
+    lines = _log(spark, log_dir, "trade_lines").unionByName(_log(spark, log_dir, "desk_trade_lines"))
+    rejects = trades.with_reject_reason(trades.trade_rejects(lines))
+    return quarantine(rejects, job_folder(spark, "trade_rejects_by_reason"))
+
+
+def trades_with_quote(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Every trade with the quote in force for its instrument when it was made."""
+    return trades.with_quote(_log(spark, log_dir, "trade_lines"), _log(spark, log_dir, "quote_lines"))
+
+
+def tick_price_bars(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Open, high, low and close per symbol and 10 s window, for price charts."""
+    return ticks.price_bars(_log(spark, log_dir, "tick_lines"))
+
+
+def feed_intake_audit(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Lines accepted and set aside per delivered market file, and the file it repeats."""
+    layouts = {"quote_lines": QUOTES, "tick_lines": TICKS, "trade_lines": TRADES}
+    feeds = {feed: (_log(spark, log_dir, feed), layout) for feed, layout in layouts.items()}
+    return intake.audit(feeds, job_folder(spark, "feed_intake_audit"))
 
 
 def purchase_amount_rejects(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -155,6 +182,55 @@ WHERE NOT (len(f) >= 3 AND coalesce(regexp_matches(f[1], '{SQL_EPOCH_MS}'), fals
            AND coalesce(regexp_matches(f[3], '{SQL_DECIMAL}'), false))
 """
 
+TRADE_REJECTS_BY_REASON_SQL = rf"""
+WITH l AS (SELECT file_name, value FROM trade_lines UNION ALL SELECT file_name, value FROM desk_trade_lines),
+t AS (SELECT *, string_split(value, ' ') AS f FROM l)
+SELECT file_name, value,
+       CASE WHEN len(f) < 3 OR '' IN (f[1], f[2], f[3]) THEN 'field count'
+            WHEN NOT regexp_matches(f[1], '{SQL_EPOCH_MS}') THEN 'time' ELSE 'amount' END AS reason
+FROM t
+WHERE NOT (len(f) >= 3 AND coalesce(regexp_matches(f[1], '{SQL_EPOCH_MS}'), false)
+           AND coalesce(regexp_matches(f[3], '{SQL_DECIMAL}'), false))
+"""
+
+TRADES_WITH_QUOTE_SQL = rf"""
+WITH t AS (SELECT string_split(value, ' ') AS f FROM trade_lines),
+q AS (SELECT id, "timeStamp", max(price) AS price FROM ({QUOTE_PARSE_SQL}) GROUP BY ALL),
+v AS (
+  SELECT make_timestamp(TRY_CAST(f[1] AS BIGINT) * 1000) AS "eventTime", f[2] AS symbol,
+         TRY_CAST(regexp_extract(f[3], '{SQL_NUMBER}', 0) AS DOUBLE) AS value
+  FROM t WHERE len(f) >= 3 AND regexp_matches(f[1], '{SQL_EPOCH_MS}') AND regexp_matches(f[3], '{SQL_DECIMAL}')
+)
+SELECT v.*, q.price, q."timeStamp" AS "quoteTime"
+FROM v ASOF LEFT JOIN q ON v.symbol = q.id AND v."eventTime" >= q."timeStamp"
+"""
+
+TICK_PRICE_BARS_SQL = rf"""
+WITH w AS (SELECT *, time_bucket(INTERVAL 10 SECONDS, "time", TIMESTAMP '1970-01-01') AS window_start FROM ({TICK_PARSE_SQL}))
+SELECT symbol, window_start, window_start + INTERVAL 10 SECONDS AS window_end,
+       first(value ORDER BY "time", value) AS open, max(value) AS high, min(value) AS low,
+       last(value ORDER BY "time", value) AS close, count(*) AS ticks
+FROM w GROUP BY symbol, window_start
+"""
+
+FEED_INTAKE_AUDIT_SQL = rf"""
+WITH l AS (
+  SELECT 'quote_lines' AS feed, *, string_split(value, ',') AS f, f[3] AS t, f[2] AS n FROM quote_lines
+  UNION ALL SELECT 'tick_lines', *, string_split(value, ',') AS f, f[1], f[3] FROM tick_lines
+  UNION ALL SELECT 'trade_lines', *, string_split(value, ' ') AS f, f[1], f[3] FROM trade_lines
+), v AS (
+  SELECT *, len(f) >= 3 AND coalesce(regexp_matches(t, '{SQL_EPOCH_MS}'), false)
+            AND coalesce(regexp_matches(n, '{SQL_DECIMAL}'), false) AS valid FROM l
+), files AS (
+  SELECT feed, file_name, min(arrived_at) AS landed, count(*) FILTER (valid) AS accepted,
+         count(*) FILTER (NOT valid) AS rejected, list(value ORDER BY line_no) AS lines
+  FROM v GROUP BY feed, file_name
+)
+SELECT a.feed, a.file_name, a.accepted, a.rejected, arg_min(b.file_name, b.landed) AS repeats
+FROM files a LEFT JOIN files b ON a.feed = b.feed AND a.lines = b.lines AND b.landed < a.landed
+GROUP BY ALL
+"""
+
 PURCHASE_AMOUNT_REJECTS_SQL = rf"""
 WITH p AS (SELECT file_name, value, string_split(value, ',') AS f FROM purchase_csv WHERE line_no > 1)
 SELECT file_name, value FROM p
@@ -183,6 +259,10 @@ SQL = {
     "ingested_tick_parse": INGESTED_TICK_PARSE_SQL,
     "tick_csv_late_rows": TICK_CSV_LATE_ROWS_SQL,
     "trade_rejects": TRADE_REJECTS_SQL,
+    "trade_rejects_by_reason": TRADE_REJECTS_BY_REASON_SQL,
+    "trades_with_quote": TRADES_WITH_QUOTE_SQL,
+    "tick_price_bars": TICK_PRICE_BARS_SQL,
+    "feed_intake_audit": FEED_INTAKE_AUDIT_SQL,
     "purchase_amount_rejects": PURCHASE_AMOUNT_REJECTS_SQL,
     "word_tokens": WORD_TOKENS_SQL,
     "word_tokens_with_arrival": WORD_TOKENS_WITH_ARRIVAL_SQL,

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.records import TRADES, parse_records, reject_lines
+from rivulet.functions.parsing import field, is_epoch_ms, split_fields
+from rivulet.operators.asof import with_latest
+from rivulet.operators.records import QUOTES, TRADES, parse_records, reject_lines
 from rivulet.operators.windows import windowed
 from rivulet.sources.landing import landing_lines
 from rivulet.streaming import jobs
@@ -24,6 +26,33 @@ def trade_rejects(lines: DataFrame) -> DataFrame:
     return reject_lines(lines, TRADES)
 
 
+def with_reject_reason(rejects: DataFrame) -> DataFrame:
+    """Rejected trade lines with the first rule that each breaks: field count, time or amount."""
+    fields = split_fields("value", TRADES.separator)
+    missing = [F.coalesce(field(fields, k), F.lit("")) == "" for k in range(3)]
+    reason = (
+        F.when(missing[0] | missing[1] | missing[2], "field count")
+        .when(~is_epoch_ms(field(fields, TRADES.time_index)), "time")
+        .otherwise("amount")
+    )
+    return rejects.withColumn("reason", reason)
+
+
+def with_quote(trade_lines: DataFrame, quote_lines: DataFrame) -> DataFrame:
+    """Every trade with the price in force for its instrument when it was made."""
+    found = with_latest(
+        parse_records(trade_lines, TRADES),
+        parse_records(quote_lines, QUOTES),
+        key="symbol",
+        time="eventTime",
+        fact_key="id",
+        fact_time="timeStamp",
+        fact_value="price",
+    )
+    latest = [F.col("latest.value").alias("price"), F.col("latest.time").alias("quoteTime")]
+    return found.select("eventTime", "symbol", "value", *latest)
+
+
 def parse_append(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Parse trade lines and append the typed rows to a table; resumes without loss or repeats."""
     return jobs.append(trade_stream(spark, root), work)

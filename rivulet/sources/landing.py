@@ -87,13 +87,14 @@ def landing_csv(
     stream: bool = True,
     max_files_per_trigger: int | None = 1,
     options: dict[str, str] | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """CSV records of the landed files under a declared schema, plus the file columns.
 
     With `header=True` the first line of every file is its header and gives no row.
     Fields that do not fit their declared type become null; the rest of the row is kept.
     Doubles are read by the library's rule for decimals, which refuses `NaN`, `Infinity`
-    and type suffixes.
+    and type suffixes.  `position` names a column for where the row's part of the file begins.
     """
     declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     reader = _reader(spark, stream, max_files_per_trigger).format("csv").schema(doubles_as_text(declared))
@@ -102,7 +103,9 @@ def landing_csv(
         reader = reader.option(key, value)
     df = reader.load(root)
     df = df.withColumns({f.name: decimal_or_null(f.name) for f in declared.fields if isinstance(f.dataType, DoubleType)})
-    return _with_file_columns(df, root, declared.names)
+    if position:
+        df = df.withColumn(position, F.col("_metadata.file_block_start"))
+    return _with_file_columns(df, root, [*declared.names, *([position] if position else [])])
 
 
 def landing_log(spark: SparkSession, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from rivulet.streaming.sinks import (
     latest_per_key,
     latest_snapshot,
     read_batches,
+    run_dry,
     run_to_end,
     write_append,
     write_batches,
@@ -72,8 +73,14 @@ def per_batch(
     work: str,
     transform: Callable[[DataFrame, int], DataFrame],
     schema: str,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Run `transform` on each micro-batch on its own (nothing carried over); returns all batches."""
+    """Run `transform` on each micro-batch on its own (nothing carried over); returns all batches.
+
+    With `interval`, a micro-batch starts every so often until all landed input is taken.
+    """
     out, checkpoint = job_paths(work)
-    run_to_end(write_batches(stream, out, checkpoint, output_mode="append", transform=transform))
+    query = write_batches(stream, out, checkpoint, output_mode="append", transform=transform, processing_time=interval)
+    run_dry(query) if interval else run_to_end(query)
     return read_batches(stream.sparkSession, out, schema)

@@ -154,16 +154,17 @@ def write_batches(
     query_name: str | None = None,
     partitions: int | None = None,
     state_store: str | None = None,
+    snapshots: bool = False,
     keep_snapshots: int = 2,
 ) -> StreamingQuery:
     """Write each micro-batch's output to its own partition `batch=<id>` of `path`.
 
     `transform`, when given, turns the micro-batch into the rows to write; it runs as
     an ordinary batch job, which is how per-batch (stateless) aggregates are made.  In
-    complete mode every partition is a whole snapshot, so only the newest
-    `keep_snapshots` written by this run are kept.
+    complete mode, or with `snapshots`, every partition is a whole snapshot, so only the
+    newest `keep_snapshots` written by this run are kept.
     """
-    keep = keep_snapshots if output_mode == "complete" else None
+    keep = keep_snapshots if snapshots or output_mode == "complete" else None
     writer = df.writeStream.outputMode(output_mode).foreachBatch(batch_writer(path, transform, keep_last=keep))
     with state_width(df.sparkSession, partitions, state_store, empty_batches=output_mode == "append"):
         return _start(writer, checkpoint, available_now, processing_time, query_name)
@@ -178,6 +179,15 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def run_dry(query: StreamingQuery) -> StreamingQuery:
+    """Let a query on a fixed interval take all input that has landed, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The per-batch table as written, with its `batch` column as a long."""
     reader = spark.read
@@ -185,8 +195,8 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
         reader = reader.schema(f"{schema}, {BATCH_COLUMN} long")
     try:
         df = reader.parquet(path)
-    except AnalysisException:
-        if not schema:
+    except AnalysisException as error:
+        if not schema or error.getCondition() != "PATH_NOT_FOUND":
             raise
         # No micro-batch has written a row yet: the table is empty.
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} long")
@@ -210,10 +220,10 @@ def written_batches(df: DataFrame) -> list[int]:
     return sorted(ids)
 
 
-def latest_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The newest complete-mode snapshot of a per-batch table, without its batch column."""
+def latest_snapshot(spark: SparkSession, path: str, schema: str | None = None, *, before: int | None = None) -> DataFrame:
+    """The newest snapshot of a per-batch table (older than batch `before`), without its batch column."""
     df = read_batches(spark, path, schema)
-    ids = written_batches(df)
+    ids = [k for k in written_batches(df) if before is None or k < before]
     newest = ids[-1] if ids else -1
     return df.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
 
