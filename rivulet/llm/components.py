@@ -9,19 +9,18 @@ from rivulet.llm.storage import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """`id, component` for every end of the links `a, b`; the component is its smallest id.
+    """`id, component` for the ends of the links `a, b`; the component is its smallest id.
 
-    Alternates two steps until nothing changes: every node hands its larger neighbours
-    to its smallest one, then its smaller neighbours and itself.  The number of steps
-    grows with the logarithm of a component's length, and a node with very many links
-    is only ever reduced to a minimum, never gathered.
+    The smallest id of a component has no row of its own.  Alternates two steps until every
+    node is linked with the smallest one alone: every node hands its larger neighbours to
+    its smallest one, then its smaller neighbours and itself.  The number of steps grows
+    with the logarithm of a component's length, and a node with very many links is only
+    ever reduced to a minimum, never gathered.
     """
     edges = scratch.keep(_oriented(links))
-    before = None
-    while before != (now := _state(edges)):
-        before = now
+    while not _settled(edges):
         edges = scratch.keep(_towards_smallest(_towards_smallest(edges, larger=True), larger=False))
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b")).distinct()
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
 def _oriented(links: DataFrame) -> DataFrame:
@@ -29,8 +28,12 @@ def _oriented(links: DataFrame) -> DataFrame:
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has either a single smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("has_larger"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("has_larger").alias("has_larger"))
+    return nodes.where("smaller + has_larger > 1").isEmpty()
 
 
 def _towards_smallest(edges: DataFrame, *, larger: bool) -> DataFrame:

@@ -80,14 +80,14 @@ def _link(reps: DataFrame, texts: DataFrame, scratch: Scratch, words: int, perce
     proposed, clusters = _proposed(reps, scratch, percent)
     best = proposed.groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b"))
     links = scratch.keep(_confirmed(best, texts, words, percent))
-    groups = scratch.keep(connected_components(links, scratch))
+    groups = connected_components(links, scratch)
     more = _confirmed(_across(proposed, groups), texts, words, percent)
-    groups = scratch.keep(connected_components(_as_links(groups).union(more), scratch))
+    groups = connected_components(_as_links(groups).union(more), scratch)
     outside = scratch.keep(_outside(clusters, groups))
     if outside.isEmpty():
         return groups
     more = _compared_in_blocks(outside, texts, words, percent)
-    return scratch.keep(connected_components(_as_links(groups).union(more), scratch))
+    return connected_components(_as_links(groups).union(more), scratch)
 
 
 def _as_links(groups: DataFrame) -> DataFrame:
@@ -108,14 +108,16 @@ def _proposed(reps: DataFrame, scratch: Scratch, percent: int) -> tuple[DataFram
         if proposed is None or not found.isEmpty():
             known = found if clusters is None else _as_links(clusters).union(found.select("a", "b"))
             proposed = found if proposed is None else proposed.union(found)
-            clusters = scratch.keep(connected_components(known.select("a", "b"), scratch))
+            clusters = connected_components(known.select("a", "b"), scratch)
         rest = buckets.join(first.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti")
         buckets = scratch.keep(_unsettled(rest.select("key", "id"), clusters))
+        if buckets.isEmpty():
+            return proposed, clusters
     # What is left are crowded buckets; comparing them in blocks costs less than pair by pair.
     crowds = buckets.groupBy("key").agg(F.min("id").alias("b")).join(buckets.select("key", "id"), "key")
     crowds = scratch.keep(crowds.where("id <> b").select(F.col("id").alias("a"), "b").distinct())
     if not crowds.isEmpty():
-        clusters = scratch.keep(connected_components(_as_links(clusters).union(crowds), scratch))
+        clusters = connected_components(_as_links(clusters).union(crowds), scratch)
     return proposed, clusters
 
 
@@ -148,7 +150,8 @@ def _outside(clusters: DataFrame, groups: DataFrame) -> DataFrame:
     `part` is the member's group; `outside` marks members that are not in the largest one.
     A cluster of two is left out: its only pair has been compared.
     """
-    members = clusters.select("id", F.col("component").alias("cluster")).join(groups, "id", "left")
+    smallest = clusters.select(F.col("component").alias("id"), "component").distinct()
+    members = clusters.union(smallest).withColumnRenamed("component", "cluster").join(groups, "id", "left")
     members = members.select("cluster", "id", F.coalesce("component", "id").alias("part"))
     parts = members.groupBy("cluster", "part").agg(F.count("*").alias("size"))
     largest = parts.groupBy("cluster").agg(
