@@ -22,14 +22,6 @@ def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def mean_by(df: DataFrame, value: str, *keys: str, name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.avg(value).alias(name))
-
-
-def sum_by(df: DataFrame, value: str, *keys: str, name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(value).alias(name))
-
-
 def map_groups(
     df: DataFrame,
     keys: tuple[str, ...],

@@ -64,9 +64,6 @@ TRADES = LineLayout(" ", 1, "symbol", 2, "value", 0, "eventTime", ("eventTime",
 # Purchase CSV files, each with its own header line.
 PURCHASE_SCHEMA = "transactionId string, customerId string, itemId string, amountPaid double"
 
-# Customer lookup CSV; the column names come from the files' header.
-CUSTOMER_COLUMNS = ("customerId", "customerName")
-
 # Headerless CSV tick files: a UTC time with whole seconds, a symbol and a value.
 TICK_CSV_SCHEMA = "time timestamp, symbol string, value double"
 TICK_CSV_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC", "quote": ""}

@@ -42,12 +42,3 @@ def windowed(
     grouped = df.groupBy(window, *keys) if window_first else df.groupBy(*keys, window)
     aggregated = grouped.agg(*[m.alias(name) for name, m in measures.items()])
     return with_window_bounds(aggregated)
-
-
-def order_by_window(df: DataFrame) -> DataFrame:
-    """Sort a windowed result by window start (ties unordered).
-
-    On a stream this is allowed only after an aggregate in complete mode; it sorts
-    each emitted snapshot.
-    """
-    return df.orderBy("window_start")

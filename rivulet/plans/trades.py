@@ -17,9 +17,9 @@ from rivulet.sources.landing import landing_lines
 from rivulet.streaming import jobs
 
 
-def trade_stream(spark: SparkSession, root: str) -> DataFrame:
+def trade_stream(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Typed trades streamed from a landing folder, one file per micro-batch."""
-    return parse_records(landing_lines(spark, root, max_files_per_trigger=1), TRADES)
+    return parse_records(landing_lines(spark, root, max_files_per_trigger=files_per_batch), TRADES)
 
 
 def trade_rejects(lines: DataFrame) -> DataFrame:
@@ -53,16 +53,17 @@ def with_quote(trade_lines: DataFrame, quote_lines: DataFrame) -> DataFrame:
     return found.select("eventTime", "symbol", "value", *latest)
 
 
-def parse_append(spark: SparkSession, root: str, work: str) -> DataFrame:
+def parse_append(spark: SparkSession, root: str, work: str, *, files_per_batch: int | None = 1) -> DataFrame:
     """Parse trade lines and append the typed rows to a table; resumes without loss or repeats."""
-    return jobs.append(trade_stream(spark, root), work)
+    return jobs.append(trade_stream(spark, root, files_per_batch), work)
 
 
 def window_sum(
-    spark: SparkSession, root: str, work: str, *, size: str = "100 seconds", partitions: int | None = None
+    spark: SparkSession, root: str, work: str, *,
+    size: str = "100 seconds", partitions: int | None = None, files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Traded value per event-time window across all symbols, no watermark; complete mode."""
-    sums = windowed(trade_stream(spark, root), "eventTime", size, {"sum_value": F.sum("value")})
+    sums = windowed(trade_stream(spark, root, files_per_batch), "eventTime", size, {"sum_value": F.sum("value")})
     return jobs.complete(sums, work, partitions=partitions)
 
 
@@ -74,9 +75,10 @@ def minute_notional_closed(
     size: str = "1 minute",
     delay: str = "2 seconds",
     partitions: int | None = None,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Traded value per symbol and minute, each window written once after the watermark closes it."""
     sums = windowed(
-        trade_stream(spark, root), "eventTime", size, {"sum_value": F.sum("value")}, keys=("symbol",), delay=delay
+        trade_stream(spark, root, files_per_batch), "eventTime", size, {"sum_value": F.sum("value")}, keys=("symbol",), delay=delay
     )
     return jobs.append(sums, work, partitions=partitions)

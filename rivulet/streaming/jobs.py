@@ -34,11 +34,13 @@ def _schema_of(df: DataFrame) -> str:
 
 
 def complete(result: DataFrame, work: str, *, sort_by: str | None = None, partitions: int | None = None) -> DataFrame:
-    """Complete mode: every micro-batch writes the whole result; returns the newest snapshot."""
+    """Complete mode: every micro-batch writes the whole result; returns the newest snapshot.
+
+    `sort_by` orders the rows that are returned.  A sort inside the stream would sample them
+    for its ranges first, and so work out and commit the state twice in every micro-batch.
+    """
     out, checkpoint = job_paths(work)
     schema = _schema_of(result)
-    if sort_by:
-        result = result.orderBy(sort_by)
     run_to_end(write_batches(result, out, checkpoint, output_mode="complete", partitions=partitions))
     snapshot = latest_snapshot(result.sparkSession, out, schema)
     return snapshot.orderBy(sort_by) if sort_by else snapshot

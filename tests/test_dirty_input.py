@@ -65,3 +65,14 @@ def test_every_staff_line_is_a_record_or_malformed(spark, landing):
     assert sorted(r.empId for r in staff.valid_records(records).collect()) == ["1", "3", "E12"]
     assert sorted(r.value for r in staff.malformed_lines(records).collect()) == sorted(bad)
     assert staff.valid_records(records).where(F.col("name") == "string id").count() == 1
+
+
+def test_staff_tables_hold_what_was_read(spark, landing, folder):
+    feed = landing()
+    feed.land(['{"empId":1,"skills":["x","y"],"projects":[{"code":"p","tags":["t"]}]}', '{"empId":', "[]"])
+    records = staff.read_staff(spark, feed.root)
+    for _ in range(2):
+        assert sorted(r.value for r in staff.quarantine_malformed(records, f"{folder}/malformed").collect()) == ["[]", '{"empId":']
+    flat = staff.write_flat(records, f"{folder}/flat")
+    assert sorted(r.skills for r in flat.collect()) == ["x", "y"]
+    assert spark.read.parquet(f"{folder}/flat").count() == 2

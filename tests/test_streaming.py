@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.records import TICKS, parse_records
 from rivulet.operators.windows import windowed
-from rivulet.plans import spend, words
+from rivulet.plans import spend, ticks, words
 from rivulet.sources.landing import landing_lines
 from rivulet.streaming import jobs
 
@@ -176,8 +176,6 @@ def test_deduplicated_spend_remembers_ids_across_a_restart(spark, landing, folde
 
 
 def test_watermarked_windows_keep_watermark_and_state_across_a_restart(spark, landing, folder):
-    from rivulet.plans import ticks
-
     csv_batches = [
         ["1970-01-01 00:00:01,A,10", "1970-01-01 00:00:09,A,30", "1970-01-01 00:00:10,B,5"],
         ["1970-01-01 00:00:25,A,7"],
@@ -215,3 +213,19 @@ def test_complete_mode_keeps_only_the_newest_snapshots_of_its_run(spark, landing
     rows = jobs.complete(sums, work, partitions=2).collect()
     assert sorted((_sec(r.window_start), r.s) for r in rows) == [(0, 139.0), (10, 5.0), (20, 63.0)]
     assert sorted(n for n in os.listdir(os.path.join(work, "out")) if n.startswith("batch=")) == ["batch=2", "batch=3"]
+
+
+def test_a_batch_takes_as_many_files_as_asked_for(spark, landing, folder):
+    feed = landing("words")
+    for lines in (["a b"], ["a"], ["b b"]):
+        feed.land(lines)
+    updates = words.word_count_updates(spark, feed.root, f"{folder}/two", files_per_batch=2).collect()
+    assert sorted((r.batch, r.word, r["count"]) for r in updates) == [(0, "a", 2), (0, "b", 1), (1, "b", 3)]
+
+
+def test_windows_come_sorted_by_their_start(spark, landing, folder):
+    feed = landing("ticks")
+    feed.land([f"{second * 1000},X,1" for second in (95, 5, 41, 62, 23, 3)])
+    rows = ticks.window_sum(spark, feed.root, folder).collect()
+    assert [r.sum_value for r in rows] == [2, 1, 1, 1, 1]
+    assert [r.window_start for r in rows] == sorted(r.window_start for r in rows)
