@@ -120,13 +120,24 @@ def test_conversations_with_odd_turns(spark):
     assert found[2].repair_cost == chat_format.RELABEL
 
 
-def test_tree_predictions_sum_to_one_and_learn_the_parts(spark):
+def chances(grams, times):
+    _, mixed, left, last = context_trees.weigh(grams, times, context_trees.DEPTH, 0)
+    return (mixed + left * np.where(np.isnan(last), 0.5, last)).prod(axis=1)
+
+
+def test_tree_on_tables_is_one_tree_and_learns_the_parts(spark):
     rng = random.Random(6)
     parts = ["ab", "cde", "fg", "hij"]
     # Most words are new, but all are made of four parts: two bits each, and the word's end.
     rows = [(k, " ".join("".join(rng.choices(parts, k=8)) for _ in range(80))) for k in range(60)]
-    tree = context_trees.fit(docs(spark, [*rows, (99, None)]))
-    assert np.allclose((10.0 ** tree.scores.astype(float)).sum(axis=1), 1, atol=1e-3)
+    learnt, others = [*rows, (99, None)], [(k, start) for k, start in enumerate(["", "abx", "fgcdeabh", "zzzab", "zzzzzz"])]
+    tree = context_trees.fit(docs(spark, learnt), docs(spark, others)).toPandas().sort_values("gram")
+    # Weighed in two steps on tables, the predictions are those of one tree.
+    grams, times = np.unique(context_trees.grams_of(pa.array([text for _, text in learnt])), return_counts=True)
+    counts = dict(zip(grams.tolist(), times.tolist(), strict=True))
+    every = tree.gram.to_numpy()
+    assert set(every.tolist()) == set(counts) | set(context_trees.grams_of(pa.array([text for _, text in others])).tolist())
+    assert np.allclose(10.0**tree.score, chances(every, np.array([counts.get(gram, 0) for gram in every.tolist()])))
     from pyspark.sql import functions as F
 
     found = language_scores.score(docs(spark, [*rows, (98, ""), (99, None)]), F.col("doc_id") % 5 != 1).toPandas()
@@ -135,6 +146,28 @@ def test_tree_predictions_sum_to_one_and_learn_the_parts(spark):
     assert found[found.doc_id > 90].n_tokens.tolist() == [1, 1]
 
 
+def test_tree_weights_sum_to_one_over_all_bytes():
+    rng = np.random.default_rng(3)
+    contexts = np.unique(rng.integers(0, 3, (40, 5)) @ (256 ** np.arange(5)))
+    grams = (contexts[:, None] * 256 + np.arange(256)).reshape(-1)
+    times = np.where(rng.random(len(grams)) < 0.02, rng.integers(1, 50, len(grams)), 0)
+    assert np.allclose(chances(grams, times).reshape(-1, 256).sum(axis=1), 1)
+
+
+def test_tree_keeps_every_context(spark, monkeypatch):
+    rng = random.Random(8)
+    # Only long contexts tell the next letter, and all of them are equally rare.
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000))
+    table = docs(spark, [(k, text) for k in range(11)])
+    from pyspark.sql import functions as F
+
+    whole = {r.doc_id: r.score for r in language_scores.score(table, F.col("doc_id") < 10).collect()}
+    assert all(score > -100_000 * np.log10(26) / 5 for score in whole.values())
+    monkeypatch.setattr(language_scores, "FREQUENT_GRAMS", 1000)
+    joined = {r.doc_id: r.score for r in language_scores.score(table, F.col("doc_id") < 10).collect()}
+    assert joined == pytest.approx(whole)
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(7)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
