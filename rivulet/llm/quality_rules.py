@@ -27,15 +27,15 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 def clean_lines(
     docs: DataFrame, *, text_col: str = "text", window: int = 5, least_words: int = 10,
-    most_repeated_percent: int = 20, least_left_percent: int = 50, allowed_loss: int = 100,
+    most_repeated_percent: int = 20, least_left_percent: int = 50,
 ) -> DataFrame:
     """All columns, the measures below, `clean_text` and `kept`.
 
     A line fails as navigation, as boilerplate, or when it has a doubled mark for every
     three words or fewer.  `clean_text` has the other lines.  A document is kept if they
-    hold at least `least_left_percent` of its characters in words, or all but `allowed_loss`
-    of them (a short text with a licence line is no page furniture), and `base_failed` is
-    false.
+    hold at least `least_left_percent` of its characters in words, and `base_failed` is
+    false.  A lone boilerplate line doesn't count as lost while `least_words` words are left
+    (a short text with a licence line is no page furniture).
 
     Measures: `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word, equal
     to an earlier one), `n_repeat_words` (words in runs of `window` words that occur twice
@@ -44,11 +44,11 @@ def clean_lines(
     """
     given = [c for c in docs.columns if c not in MEASURES]
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(*given, _let(text, lambda text: _measures(text, window)).alias("_found"))
+    rows = docs.select(*given, _let(text, lambda text: _measures(text, window, least_words)).alias("_found"))
     words, repeated = F.col("_found.n_words"), F.col("_found.n_repeat_words")
     failed = (words < least_words) | (100 * repeated > most_repeated_percent * words)
     chars, left_chars = F.col("_found.word_chars"), F.col("_found.left_chars")
-    left = (100 * left_chars >= least_left_percent * chars) | (chars - left_chars <= allowed_loss)
+    left = 100 * left_chars >= least_left_percent * (chars - F.col("_found.forgiven"))
     found = {"base_failed": failed, "kept": ~failed & left}
     return rows.select(*given, *(found.get(name, F.col(f"_found.{name}")).alias(name) for name in MEASURES))
 
@@ -62,7 +62,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _measures(text: Column, window: int) -> Column:
+def _measures(text: Column, window: int, least_words: int) -> Column:
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return _let(
@@ -74,11 +74,23 @@ def _measures(text: Column, window: int) -> Column:
             (F.size(of["lines"]) - F.size(F.array_distinct(of["lines"]))).cast("long").alias("n_dup_lines"),
             _repeated_words(of["words"], window).cast("long").alias("n_repeat_words"),
             of["clean"].alias("clean_text"),
-            F.length(F.regexp_replace(of["clean"], r"[\x20\x09-\x0D]+", "")).alias("left_chars"),
+            _word_chars(of["clean"]).alias("left_chars"),
+            F.when(_boilerplate(text) & (F.regexp_count(of["clean"], F.lit(WORD)) >= least_words), _lone_boilerplate(text)).otherwise(0).alias("forgiven"),
         ),
     )
 
 
+def _word_chars(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
+
+
+def _lone_boilerplate(text: Column) -> Column:
+    """Characters in words of the only line that fails, if it fails as boilerplate alone."""
+    failed = F.filter(F.split(text, "\n"), _line_fails)
+    lone = lambda lines: F.when((F.size(lines) == 1) & ~_furniture(F.get(lines, F.lit(0))), _word_chars(F.get(lines, F.lit(0)))).otherwise(0)
+    return _let(failed, lone)
+
+
 def _cleaned(text: Column) -> Column:
     """The text without its bad lines; texts without any mark of one are left as they are."""
     lines = F.filter(F.split(text, "\n"), lambda line: ~_line_fails(line))
@@ -91,10 +103,15 @@ def _boilerplate(text: Column) -> Column:
     return _let(F.lower(text), found)
 
 
-def _line_fails(line: Column) -> Column:
+def _furniture(line: Column) -> Column:
+    """Whether a line is navigation or mostly marks."""
     marked = 3 * F.regexp_count(line, F.lit(MARKED)) >= F.regexp_count(line, F.lit(WORD))
     navigation = F.regexp_count(line, F.lit(SEPARATORS)) >= 2
-    return line.rlike(WORD) & (navigation | marked | _boilerplate(line))
+    return navigation | marked
+
+
+def _line_fails(line: Column) -> Column:
+    return line.rlike(WORD) & (_furniture(line) | _boilerplate(line))
 
 
 def _repeated_words(words: Column, window: int) -> Column:

@@ -128,3 +128,19 @@ def test_line_measures_equal_plain_counts(spark, texts):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected
         assert row.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
     assert {r.doc_id: r.clean_text for r in rows}[1001] == "Plain words follow here."
+
+
+def test_short_documents_must_keep_their_share(spark):
+    plain = "Ten plain words stand here so that this text stays."
+    licence = "This text is licensed under a free licence that lets everybody copy and change all of it."
+    texts = {
+        "one | two | three | four | five | six": False,  # nothing is left of it
+        f"{plain}\n{licence}": True,
+        f"{plain}\n{licence}\n{licence} Again.": False,
+        f"Few words.\n{licence}": False,
+        f"{plain}\nHome | About | News | Privacy policy | Contact | Imprint | Archive": False,
+        plain: True,
+    }
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.text: r.kept for r in quality_rules.clean_lines(docs).collect()}
+    assert found == texts
