@@ -19,6 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAGIC = b"\x1f\x8b\x08"
+#: Spark's text reader would decompress files that end in .gz, each in one task.  Hadoop looks
+#: up a file's codec by the nearest known ending in sorted order, and takes none if that isn't
+#: the file's own.  An ending just behind .gz thus leaves these files as they are, in ranges.
+#: The setting's name has another prefix in Spark's own build of Hadoop.
+AS_STORED = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec"} | {
+    f"{prefix}io.compress.passthrough.extension": ".\x01.gz" for prefix in ("", "org.apache.hadoop.shaded.")
+}
 RECORD = "record_id string, record_type string, uri string, payload_digest string, refers_to string, payload_bytes long, payload binary"
 
 
@@ -76,14 +83,14 @@ def _record(*, id: str, uri: str | None, digest: str, first: str | None, size: i
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the gzip-compressed archives below `path`.
+    """All records of the gzip-compressed archives below `path`, whatever their names end in.
 
     `payload` is what the record holds after its HTTP header; `payload_digest` is that of
     the record's header, without its algorithm's name.  `payload_bytes` is the size of the
     full payload, which a revisit states but doesn't repeat.  Members that aren't WARC
     records and damaged members are skipped.
     """
-    reader = spark.read.option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1"))
+    reader = spark.read.options(**AS_STORED).option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1"))
     pieces = reader.text(path).select(
         F.col("value").cast("binary").alias("piece"), F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),

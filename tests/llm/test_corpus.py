@@ -5,6 +5,7 @@ All texts and conversations are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import itertools
 import os
 import random
@@ -52,6 +53,24 @@ def test_archives_give_back_what_was_written(spark, folder):
         assert (row.record_type, row.payload) == (("revisit", b"") if row.id in (101, 103) else ("response", body))
 
 
+def test_archives_with_their_usual_name_are_read_in_ranges(spark, folder):
+    rng = random.Random(2)
+    bodies = {k: rng.randbytes(3000) for k in range(40)}
+    members = [warc._record(id=str(k), uri=None, digest="00", first=None, size=3000, payload=body, date="d") for k, body in bodies.items()]
+    for name in ("a.warc.gz", "b.gz", "c .gz"):
+        with open(f"{folder}/{name}", "wb") as file:
+            file.write(b"".join(map(gzip.compress, members)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name in ("a.warc.gz", "b.gz", "c .gz"):
+            records = warc.read_archives(spark, f"{folder}/{name}")
+            assert sorted((r.id, r.payload) for r in records.select(warc.record_number("record_id").alias("id"), "payload").collect()) == [*bodies.items()]
+        assert warc.read_archives(spark, f"{folder}/a.warc.gz").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_members_are_found_behind_false_marks():
     record = warc._record(id="1", uri=None, digest="00", first=None, size=3, payload=b"abc", date="d")
     # Stored, not compressed, so the mark inside the payload stays visible.
