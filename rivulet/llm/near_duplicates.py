@@ -83,7 +83,7 @@ def _link(reps: DataFrame, texts: DataFrame, scratch: Scratch, words: int, perce
     groups = connected_components(links, scratch)
     more = _confirmed(_across(proposed, groups), texts, words, percent)
     groups = connected_components(_as_links(groups).union(more), scratch)
-    outside = scratch.keep(_outside(clusters, groups))
+    outside = scratch.keep(_outside(clusters, groups, proposed))
     if outside.isEmpty():
         return groups
     more = _compared_in_blocks(outside, texts, words, percent)
@@ -144,11 +144,11 @@ def _unsettled(buckets: DataFrame, clusters: DataFrame) -> DataFrame:
     return members.join(mixed.select("key"), "key", "left_semi")
 
 
-def _outside(clusters: DataFrame, groups: DataFrame) -> DataFrame:
+def _outside(clusters: DataFrame, groups: DataFrame, proposed: DataFrame) -> DataFrame:
     """`cluster, id, part, outside` of clusters whose members are in several groups.
 
     `part` is the member's group; `outside` marks members that are not in the largest one.
-    A cluster of two is left out: its only pair has been compared.
+    A cluster of two is left out if its only pair was proposed, and so has been compared.
     """
     smallest = clusters.select(F.col("component").alias("id"), "component").distinct()
     members = clusters.union(smallest).withColumnRenamed("component", "cluster").join(groups, "id", "left")
@@ -157,7 +157,10 @@ def _outside(clusters: DataFrame, groups: DataFrame) -> DataFrame:
     largest = parts.groupBy("cluster").agg(
         F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("*").alias("parts"), F.sum("size").alias("size")
     )
-    members = members.join(largest.where("parts > 1 and size > 2"), "cluster")
+    # The smaller end of a cluster's only pair is the cluster's name.
+    pairs = proposed.select(F.col("b").alias("cluster"), F.lit(True).alias("compared")).distinct()
+    largest = largest.where("parts > 1").join(pairs, "cluster", "left").where("size > 2 or compared is null")
+    members = members.join(largest, "cluster")
     return members.select("cluster", "id", "part", (F.col("part") != F.col("largest")).alias("outside"))
 
 

@@ -59,6 +59,13 @@ def test_groups_equal_brute_force(spark, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_clusters_of_two_are_compared_unless_their_pair_was(spark):
+    table = lambda rows, names: spark.createDataFrame(rows, ", ".join(f"{name} long" for name in names))
+    clusters, groups = table([(2, 1), (4, 3)], ["id", "component"]), table([], ["id", "component"])
+    found = near_duplicates._outside(clusters, groups, table([(4, 3)], ["a", "b"])).collect()
+    assert sorted(r.id for r in found) == [1, 2]
+
+
 def test_no_documents_no_groups(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(docs).collect() == []
