@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import (
+    bpe_codec,
     chat_format,
     decontamination,
     language_scores,
+    manifest,
     mixing,
     near_duplicates,
     quality_classifier,
     quality_rules,
+    ranking,
     sharding,
     token_counts,
+    vector_codes,
     warc,
 )
+from rivulet.llm.storage import Scratch
 from rivulet.session import job_folder
 
 
@@ -96,3 +103,35 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with models that never saw a fifth of them."""
     scores = language_scores.score(_table(spark, folder, "documents"), _fold(5) != 1)
     return scores.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the digest of all documents, some of them after tampering."""
+    docs = _table(spark, folder, "documents")
+    leaf = lambda text: manifest.record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = F.when(_fold(5) == 0, leaf(lowered))
+    slim = docs.select("doc_id", "source", leaf(F.col("text")).alias("digest"), tampered.alias("tampered"))
+    rows = manifest.proofs(slim, F.col("digest"), group="source", order="doc_id")
+    rows = rows.withColumn("folded_root", manifest.folded(F.coalesce("tampered", "leaf"), F.col("proof")))
+    proof = manifest.siblings_digest(F.col("proof")).alias("proof_sha256")
+    return rows.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def coded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with the ranks in the folder TOKENIZER_DIR, and decode them again."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    rows = bpe_codec.decode(bpe_codec.encode(_table(spark, folder, "documents"), path), path)
+    n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return rows.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all embeddings to 16 bytes, with each vector's error and that of its label."""
+    codes, books = vector_codes.compress(_table(spark, folder, "embeddings"), keep=("label",))
+    codes = Scratch(spark, "vector_compression").keep(codes)
+    total = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    found = ranking.with_group_value(codes, total, "label")
+    digest = sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    code = F.lower(F.hex("codes")).alias("code")
+    return found.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

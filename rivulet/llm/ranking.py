@@ -24,3 +24,20 @@ def spread_rank(rows: DataFrame, groups: list[str], place: Column, cells: int, t
         same &= F.col(group).eqNullSafe(F.col(f"_of_{group}"))
     found = ranked.join(starts, same)
     return found.withColumn("rank", F.col("_start") + F.col("_rank")).drop("_place", "_cell", "_rank", "_start", "_of_cell", *(f"_of_{g}" for g in groups))
+
+
+def with_group_value(rows: DataFrame, values: DataFrame, group: str, hot: int = 1000) -> DataFrame:
+    """The rows with the other columns of `values`, which has one row for each group, null included.
+
+    Groups with more than one in `hot` rows are fewer than `hot`, so theirs go to all tasks;
+    what is left has no group that could crowd a task.
+    """
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_rows"))
+    least = rows.count() / hot
+    crowded = sizes.where(F.col("_rows") > least).select(F.col(group).alias("_hot"), F.lit(True).alias("_crowded"))
+    values = values.withColumnRenamed(group, "_of")
+    marked = rows.join(F.broadcast(crowded), F.col(group).eqNullSafe(F.col("_hot")), "left").drop("_hot")
+    few = values.join(F.broadcast(crowded), F.col("_of").eqNullSafe(F.col("_hot"))).drop("_hot", "_crowded")
+    same = F.col(group).eqNullSafe(F.col("_of"))
+    crowds, others = marked.where("_crowded"), marked.where("_crowded is null")
+    return crowds.join(F.broadcast(few), same).unionByName(others.join(values, same)).drop("_of", "_crowded")

@@ -10,16 +10,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm import textblocks
+from rivulet.llm import pretokens, textblocks
 
-#: How byte-level BPE tokenizers split text into pre-tokens.
-PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pre-tokens that a task remembers before it starts afresh.
 MEMORY = 500_000
 
@@ -41,18 +40,24 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id"
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     kind = rows.schema[0].dataType.simpleString()
     specials = [token["content"] for token in settings["added_tokens"]]
-    return rows.mapInArrow(_counter(definition, specials, id_col), f"`{id_col}` {kind}, n_bytes long, n_tokens long")
+    return rows.mapInArrow(_counter(definition, specials, pretokens.classes(_matching), id_col), f"`{id_col}` {kind}, n_bytes long, n_tokens long")
 
 
-def _counter(definition: str, specials: list[str], id_col: str):
+def _matching(kind: str, text: str) -> str:
+    """The characters of a class, as the tokenizer's own patterns know it."""
+    from tokenizers import Regex, normalizers
+
+    return normalizers.Replace(Regex(f"[^{kind}]"), "").normalize_str(text)
+
+
+def _counter(definition: str, specials: list[str], characters: dict[str, str], id_col: str):
     def count(batches):
-        import regex
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
-        pieces = regex.compile(PRE_TOKENS).findall
-        special = regex.compile("|".join(map(regex.escape, specials))) if specials else None
+        pieces = pretokens.splitter(characters)
+        special = re.compile("|".join(map(re.escape, specials))) if specials else None
         known: dict[str, int] = {}
         for batch in batches:
             sizes, tokens = [], []
