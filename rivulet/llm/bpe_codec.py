@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rivulet.llm import pretokens, textblocks
 
 #: States, and encoded pre-tokens, that a task keeps before it starts afresh.
-STATES, MEMORY = 200_000, 500_000
+STATES, MEMORY = 150_000, 200_000
 NEVER = float("inf")
 
 
@@ -70,19 +70,30 @@ def _matching(kind: str, text: str) -> str:
 
 
 class Transducer:
-    """Reads bytes and writes token ids; see the module's notes on encoding."""
+    """Reads bytes and writes packed token ids; see the module's notes on encoding.
+
+    A way to cut the text is the tokens held back, the last token, and the bytes begun after
+    it, as a node of the tree of all tokens.  Ways are listed by how much they have begun.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.begun = {token[:size] for token in ranks for size in range(1, len(token))}
-        self.edge, self.fits = cache(self._edge), cache(self._fits)
+        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        prefixes = {token[:size] for token in ranks for size in range(len(token) + 1)}
+        nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes))}
+        inner = {prefix[:-1] for prefix in prefixes}
+        #: By node and next byte: the node there, its token, and whether longer tokens follow.
+        self.tree = {nodes[p[:-1]] << 8 | p[-1]: (nodes[p], ranks.get(p), p in inner) for p in prefixes if p}
+        self.edge = cache(self._edge)
         self.restart()
 
     def restart(self) -> None:
         """Forget all states but the first."""
-        self.fits.cache_clear()
-        self.states: dict[tuple, tuple[tuple, list[int]]] = {}
-        self.start = self._state((((), b"", b""),))
+        self.fits = cache(self._fits)
+        self.ways: list[tuple] = [(((), None, 0),)]
+        self.states = {self.ways[0]: 0}
+        #: By state and next byte: the next state, and what is written on the way there.
+        self.moves: dict[int, int] = {}
+        self.written: dict[int, bytes] = {}
 
     def merged(self, data: bytes, least: int = 1) -> list[bytes]:
         """The definition: join the neighbours of the lowest rank, the first of them, down to `least` parts."""
@@ -105,9 +116,9 @@ class Transducer:
             return ()
         return (*inner[:-1], (halves[side], self.ranks[token]), (token, NEVER))
 
-    def _fits(self, left: bytes, right: bytes) -> bool:
+    def _fits(self, left: int | None, right: int) -> bool:
         """Whether no merge joins parts of two neighbours before each has become its token."""
-        before, after = self.edge(left, -1) if left else ((b"", NEVER),), self.edge(right, 0)
+        before, after = ((b"", NEVER),) if left is None else self.edge(self.tokens[left], -1), self.edge(self.tokens[right], 0)
         i = j = 0
         while i < len(before) and j < len(after):
             (a, a_ends), (b, b_ends) = before[i], after[j]
@@ -120,61 +131,80 @@ class Transducer:
             i, j = (i + 1, j) if a_ends <= b_ends else (i, j + 1)
         return False
 
-    def encode(self, data: bytes) -> list[int]:
-        written: list[int] = []
-        moves, last = self.start
+    def encode(self, data: bytes) -> bytes:
+        state, found, moves, written = 0, b"", self.moves, self.written
         for byte in data:
-            if byte not in moves[1]:
-                moves[1][byte] = self._move(moves[0], byte)
-            tokens, (moves, last) = moves[1][byte]
-            written += tokens
-        return written + last
-
-    def _state(self, ways: tuple) -> tuple[tuple, list[int]]:
-        """The state's ways with its moves so far, and what is written if the text ends here."""
+            move = state << 8 | byte
+            state = moves[move] if move in moves else self._move(move)
+            if move in written:
+                found += written[move]
+        # The way that has begun nothing ends here.
+        return found + _pack(self.ways[state][-1][0])
+
+    def _move(self, move: int) -> int:
+        """Work out a move and remember it."""
+        state, byte = divmod(move, 256)
+        following = []
+        for held, left, node in self.ways[state]:
+            node, token, inner = self.tree.get(node << 8 | byte, (0, None, False))
+            if inner:
+                following.append((held, left, node))
+            if token is not None and self.fits(left, token):
+                whole = ((*held, token), token, 0)
+        following.append(whole)
+        sure = 0
+        if following[0][0]:
+            # Tokens that all ways hold back first are certain.
+            heads = [held for held, _, _ in following]
+            first, last = min(heads), max(heads)
+            sure = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
+            following = [(held[sure:], left, node) for held, left, node in following]
+        ways = tuple(following)
         if ways not in self.states:
-            last = next((held for held, _, begun in ways if not begun), ())
-            self.states[ways] = ((ways, {}), [self.ranks[token] for token in last])
-        return self.states[ways]
+            self.states[ways] = len(self.ways)
+            self.ways.append(ways)
+        if sure:
+            self.written[move] = _pack(whole[0][:sure])
+        self.moves[move] = self.states[ways]
+        return self.moves[move]
 
-    def _move(self, ways: tuple, byte: int) -> tuple[list[int], tuple]:
-        """Tokens written, and the next state.  A way has tokens held back, the last token, and bytes begun."""
-        following = []
-        for held, left, begun in ways:
-            grown = begun + bytes([byte])
-            if grown in self.ranks and self.fits(left, grown):
-                following.append(((*held, grown), grown, b""))
-            if grown in self.begun:
-                following.append((held, left, grown))
-        held_back = [held for held, _, _ in following]
-        first, last = min(held_back), max(held_back)
-        sure = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
-        written = [self.ranks[token] for token in first[:sure]]
-        return written, self._state(tuple((held[sure:], left, begun) for held, left, begun in following))
+
+def _pack(ids: Iterable[int]) -> bytes:
+    return b"".join(token.to_bytes(4, "little") for token in ids)
 
 
 class _Pieces(dict):
     """Packed ids of pre-tokens, worked out when first asked for."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.transducer = Transducer(ranks)
+        self.transducer, self.older = Transducer(ranks), {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self.transducer.states) > STATES:
-            self.transducer.restart()
-        self[piece] = packed = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            packed = self.transducer.encode(piece.encode())
+            if len(self.transducer.ways) > STATES:
+                self.transducer.restart()
+        self[piece] = packed
         return packed
 
+    def trim(self) -> None:
+        """Forget what hasn't been asked for since the last time this was full."""
+        if len(self) > MEMORY:
+            self.older = dict(self)
+            self.clear()
+
 
 def _encoder(ranks: dict[bytes, int], characters: dict[str, str]):
     def write(batches):
         split, pieces = pretokens.splitter(characters), _Pieces(ranks)
         for batch in batches:
             for first, last in textblocks.row_blocks(batch.column(1)):
-                ids = [b"".join(map(pieces.__getitem__, split(text or ""))) for text in batch.column(1)[first:last].to_pylist()]
+                ids = []
+                for text in batch.column(1)[first:last].to_pylist():
+                    ids.append(b"".join(map(pieces.__getitem__, split(text or ""))))
+                    pieces.trim()
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], pa.array(ids, pa.binary())], ["id", "ids"])
-                if len(pieces) > MEMORY:
-                    pieces.clear()
 
     return write
 

@@ -51,9 +51,9 @@ def test_ids_equal_the_library_and_decode_back(spark, path, library):
 def test_tokens_are_written_before_the_text_ends(path, library):
     transducer = bpe_codec.Transducer(bpe_codec.read_ranks(path))
     text = "thequickbrownfoxjumpsoverthelazydog" * 20
-    assert transducer.encode(text.encode()) == library.encode_ordinary(text)
+    assert np.frombuffer(transducer.encode(text.encode()), "<u4").tolist() == library.encode_ordinary(text)
     # No state holds back more than a few tokens, however long the text.
-    assert max(len(held) for ways in transducer.states for held, _, _ in ways) <= 10
+    assert max(len(held) for ways in transducer.ways for held, _, _ in ways) <= 10
 
 
 def test_text_streams_out_as_characters_complete(path):
