@@ -63,6 +63,8 @@ TRADES = LineLayout(" ", 1, "symbol", 2, "value", 0, "eventTime", ("eventTime",
 
 # Purchase CSV files, each with its own header line.
 PURCHASE_SCHEMA = "transactionId string, customerId string, itemId string, amountPaid double"
+# Their fields are exact text: a quote is a character like any other.
+PURCHASE_OPTIONS = {"quote": ""}
 
 # Headerless CSV tick files: a UTC time with whole seconds, a symbol and a value.
 TICK_CSV_SCHEMA = "time timestamp, symbol string, value double"
@@ -129,3 +131,8 @@ def csv_fields(value: Column, schema: str, options: dict[str, str] | None = None
 def amount_is_usable(value: Column) -> Column:
     """True when a purchase line's fourth field is a decimal amount."""
     return is_decimal(field(split_fields(value, ","), 3))
+
+
+def accepted_and_rejected(lines: DataFrame, layout: LineLayout, *, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """The typed records of a feed, and its lines that do not parse, for a job that sets them aside."""
+    return parse_records(lines, layout, keep=keep), reject_lines(lines, layout)

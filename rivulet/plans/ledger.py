@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.records import PURCHASE_SCHEMA
+from rivulet.operators.records import PURCHASE_OPTIONS, PURCHASE_SCHEMA
 from rivulet.sources.landing import landing_csv
 from rivulet.streaming.jobs import job_paths
 from rivulet.streaming.sinks import latest_snapshot, run_to_end, write_batches
@@ -58,7 +58,7 @@ def purchase_ledger(spark: SparkSession, root: str, work: str, *, files_per_batc
     """
     out, checkpoint = job_paths(work)
     purchases = landing_csv(
-        spark, root, PURCHASE_SCHEMA, header=True, max_files_per_trigger=files_per_batch, options={"quote": ""}, position="block"
+        spark, root, PURCHASE_SCHEMA, header=True, max_files_per_trigger=files_per_batch, options=PURCHASE_OPTIONS, position="block"
     )
 
     def merge(batch: DataFrame, batch_id: int) -> DataFrame:

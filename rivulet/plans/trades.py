@@ -1,7 +1,7 @@
 """Trade jobs: `epochMs symbol amount` lines separated by single spaces.
 
-A double space or a tab shifts or merges fields, so such lines are invalid and go to
-`trade_rejects`.
+A double space or a tab shifts or merges fields, so such lines are invalid.  Streaming jobs
+set them aside in their work folder.
 """
 
 from __future__ import annotations
@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.parsing import field, is_epoch_ms, split_fields
 from rivulet.operators.asof import with_latest
-from rivulet.operators.records import QUOTES, TRADES, parse_records, reject_lines
+from rivulet.operators.records import QUOTES, TRADES, accepted_and_rejected, parse_records, reject_lines
 from rivulet.operators.windows import windowed
 from rivulet.sources.landing import landing_lines
 from rivulet.streaming import jobs
 
 
-def trade_stream(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Typed trades streamed from a landing folder, one file per micro-batch."""
-    return parse_records(landing_lines(spark, root, max_files_per_trigger=files_per_batch), TRADES)
+def trade_stream(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> tuple[DataFrame, DataFrame]:
+    """Typed trades streamed from a landing folder, one file per micro-batch, and the invalid lines."""
+    return accepted_and_rejected(landing_lines(spark, root, max_files_per_trigger=files_per_batch), TRADES)
 
 
 def trade_rejects(lines: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def with_quote(trade_lines: DataFrame, quote_lines: DataFrame) -> DataFrame:
 
 def parse_append(spark: SparkSession, root: str, work: str, *, files_per_batch: int | None = 1) -> DataFrame:
     """Parse trade lines and append the typed rows to a table; resumes without loss or repeats."""
-    return jobs.append(trade_stream(spark, root, files_per_batch), work)
+    trades, rejects = trade_stream(spark, root, files_per_batch)
+    return jobs.append(trades, work, aside=rejects)
 
 
 def window_sum(
@@ -63,8 +64,9 @@ def window_sum(
     size: str = "100 seconds", partitions: int | None = None, files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Traded value per event-time window across all symbols, no watermark; complete mode."""
-    sums = windowed(trade_stream(spark, root, files_per_batch), "eventTime", size, {"sum_value": F.sum("value")})
-    return jobs.complete(sums, work, partitions=partitions)
+    trades, rejects = trade_stream(spark, root, files_per_batch)
+    sums = windowed(trades, "eventTime", size, {"sum_value": F.sum("value")})
+    return jobs.complete(sums, work, partitions=partitions, aside=rejects)
 
 
 def minute_notional_closed(
@@ -78,7 +80,6 @@ def minute_notional_closed(
     files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Traded value per symbol and minute, each window written once after the watermark closes it."""
-    sums = windowed(
-        trade_stream(spark, root, files_per_batch), "eventTime", size, {"sum_value": F.sum("value")}, keys=("symbol",), delay=delay
-    )
-    return jobs.append(sums, work, partitions=partitions)
+    trades, rejects = trade_stream(spark, root, files_per_batch)
+    sums = windowed(trades, "eventTime", size, {"sum_value": F.sum("value")}, keys=("symbol",), delay=delay)
+    return jobs.append_windows(sums, work, {"sum_value": "value.sum"}, partitions=partitions, aside=rejects)

@@ -22,7 +22,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from rivulet.functions.parsing import decimal_or_null, doubles_as_text
 
@@ -121,3 +121,19 @@ def spread(df: DataFrame, partitions: int) -> DataFrame:
     file source.
     """
     return df.repartition(int(partitions))
+
+
+def numbered(df: DataFrame, column: str = "row") -> DataFrame:
+    """The rows with a number that grows within each part of a file, in the order of its lines.
+
+    Spark's own row ids are not for streams, so the numbers are added batch by batch.
+    """
+    import pyarrow as pa
+
+    def number(batches):
+        rows = 0
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(range(rows, rows + batch.num_rows), pa.int64())], [*batch.schema.names, column])
+            rows += batch.num_rows
+
+    return df.mapInArrow(number, StructType([*df.schema.fields, StructField(column, LongType())]))

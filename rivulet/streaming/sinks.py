@@ -10,9 +10,13 @@
   batch holds the whole result) and stateless per-batch jobs.
 
 Readers turn a per-batch table into the view a consumer wants: the change feed as
-written, the latest value of every key (`latest_per_key`), or the newest complete
+written, the latest value of every key (`CurrentView`), or the newest complete
 snapshot (`latest_snapshot`).
 
+A job can set rows aside, such as lines that don't parse.  They pass through the same
+micro-batch as its result (`with_aside`), and the writer deals both to their tables, so a
+batch that is run again after a failure overwrites both.
+
 All writers take a checkpoint folder; source offsets, state and commits live there,
 so a stopped query resumes where it stopped.
 """
@@ -111,33 +115,61 @@ def _remove_folder(spark: SparkSession, folder: str) -> None:
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
+def with_aside(result: DataFrame, aside: DataFrame) -> DataFrame:
+    """One stream of both: each row is a `result` or a row set `aside`, the other one is null."""
+    rows = {"result": result, "aside": aside}
+    kinds = {name: df.select(F.struct(*df.columns).alias("row")).schema["row"].dataType for name, df in rows.items()}
+    tagged = lambda name: [
+        (F.struct(*rows[name].columns) if name == other else F.lit(None).cast(kind)).alias(other) for other, kind in kinds.items()
+    ]
+    return result.select(*tagged("result")).union(aside.select(*tagged("aside")))
+
+
+def _overwrite_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    numbered = rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
+
+
 def batch_writer(
     path: str,
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
     *,
     keep_last: int | None = None,
+    sort_by: str | None = None,
+    aside_path: str | None = None,
+    after: Callable[[int], None] | None = None,
 ):
     """A `foreachBatch` function that overwrites partition `batch=<id>` of `path`.
 
     With `keep_last`, only that many of the newest partitions written by this writer
     are kept; older ones it wrote itself are removed once a newer one is complete.
     Partitions written by earlier runs are never touched.
+
+    `sort_by` orders the rows written.  With `aside_path`, the micro-batch is one of
+    `with_aside`, and the rows set aside go to that table.  Both need the batch more than
+    once, so it is stored first: state is worked out and committed once.  `after` is called
+    with the id of every batch written.
     """
     written: list[int] = []
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        out = transform(batch_df, batch_id) if transform else batch_df
-        (
-            out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(path)
-        )
+        stored = batch_df.persist() if sort_by or aside_path else batch_df
+        try:
+            rows = stored
+            if aside_path:
+                _overwrite_batch(stored.where("aside is not null").select("aside.*"), batch_id, aside_path)
+                rows = stored.where("result is not null").select("result.*")
+            rows = transform(rows, batch_id) if transform else rows
+            _overwrite_batch(rows.orderBy(sort_by) if sort_by else rows, batch_id, path)
+        finally:
+            if sort_by or aside_path:
+                stored.unpersist()
         if batch_id not in written:
             written.append(batch_id)
         while keep_last and len(written) > keep_last:
             _remove_folder(batch_df.sparkSession, f"{path.rstrip('/')}/{BATCH_COLUMN}={written.pop(0)}")
+        if after:
+            after(batch_id)
 
     return write
 
@@ -156,18 +188,45 @@ def write_batches(
     state_store: str | None = None,
     snapshots: bool = False,
     keep_snapshots: int = 2,
+    sort_by: str | None = None,
+    aside: DataFrame | None = None,
+    aside_path: str | None = None,
+    after: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Write each micro-batch's output to its own partition `batch=<id>` of `path`.
 
     `transform`, when given, turns the micro-batch into the rows to write; it runs as
     an ordinary batch job, which is how per-batch (stateless) aggregates are made.  In
     complete mode, or with `snapshots`, every partition is a whole snapshot, so only the
-    newest `keep_snapshots` written by this run are kept.
+    newest `keep_snapshots` written by this run are kept.  `aside` is a stream over the same
+    source whose rows go to `aside_path`; see `batch_writer` for it, `sort_by` and `after`.
+
+    In append mode, windows that closed with the last batch are not written until the next
+    one; `write_closed_windows` writes them from the state.
     """
     keep = keep_snapshots if snapshots or output_mode == "complete" else None
-    writer = df.writeStream.outputMode(output_mode).foreachBatch(batch_writer(path, transform, keep_last=keep))
-    with state_width(df.sparkSession, partitions, state_store, empty_batches=output_mode == "append"):
-        return _start(writer, checkpoint, available_now, processing_time, query_name)
+    rows = df if aside is None else with_aside(df, aside)
+    write = batch_writer(path, transform, keep_last=keep, sort_by=sort_by, aside_path=aside_path if aside is not None else None, after=after)
+    with state_width(df.sparkSession, partitions, state_store, empty_batches=False):
+        return _start(rows.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint, available_now, processing_time, query_name)
+
+
+def write_closed_windows(spark: SparkSession, path: str, checkpoint: str, columns: dict[str, str]) -> None:
+    """Write the windows that the last micro-batch closed, taken from its stored state.
+
+    An empty micro-batch would write them too, but it moves the watermark on, so that the
+    next run refuses rows which an unbroken one keeps.  Here they go to the partition of the
+    next micro-batch, which writes them again, with any rows that still came, in its place.
+    `columns` has an expression over the state's `key` and `value` for each column.
+    """
+    files = spark.read.text(f"{checkpoint}/commits").select(F.col("_metadata.file_name").cast("long").alias("batch"), "value")
+    watermark = F.get_json_object("value", "$.nextBatchWatermarkMs").cast("long").alias("watermark")
+    last = files.select("batch", watermark).where("watermark is not null").orderBy(F.desc("batch")).first()
+    if last is None:
+        return
+    state = spark.read.format("statestore").load(checkpoint)
+    closed = state.where(F.unix_millis("key.window.end") <= last["watermark"])
+    _overwrite_batch(closed.select(*(F.expr(value).alias(name) for name, value in columns.items())), last["batch"] + 1, path)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -210,6 +269,45 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+class CurrentView:
+    """The newest row of every key of an update-mode table, at a cost that follows its keys.
+
+    The batches up to some point are folded into a base table, one row a key.  Readers take
+    the newest base that is complete, which its success mark tells, and only the batches
+    after it.
+    """
+
+    def __init__(self, spark: SparkSession, batches: str, bases: str, keys: list[str], schema: str):
+        self.spark, self.batches, self.bases, self.keys, self.schema = spark, batches, bases, keys, schema
+        self.written: list[int] = []
+
+    def _base(self) -> int:
+        """The last batch in the newest complete base, or -1."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.bases}/through=*/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+        return max((int(mark.getPath().getParent().getName().split("=")[1]) for mark in found), default=-1)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The view after all batches, or after those up to `through`."""
+        base = self._base()
+        rows = read_batches(self.spark, self.batches, self.schema).where(F.col(BATCH_COLUMN) > base)
+        if through is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) <= through)
+        if base >= 0:
+            held = self.spark.read.schema(self.schema).parquet(f"{self.bases}/through={base}")
+            rows = rows.unionByName(held.withColumn(BATCH_COLUMN, F.lit(base).cast("long")))
+        return latest_per_key(rows, self.keys)
+
+    def fold(self, through: int) -> None:
+        """Write a new base that holds all batches up to `through`; of those of this run, two stay."""
+        if through <= self._base():
+            return
+        self.read(through).write.mode("overwrite").parquet(f"{self.bases}/through={through}")
+        self.written.append(through)
+        while len(self.written) > 2:
+            _remove_folder(self.spark, f"{self.bases}/through={self.written.pop(0)}")
+
+
 def written_batches(df: DataFrame) -> list[int]:
     """Batch ids present in a per-batch table, read from its file listing only."""
     ids = set()
