@@ -18,7 +18,19 @@ from pyspark.sql import functions as F
 ROLES = ("system", "user", "assistant")
 #: The roles that may follow a role; None is the start.
 LEGAL = {None: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
-MERGE, RELABEL, INSERT = 1, 3, 4
+MERGE, INSERT = 1, 4
+#: Giving a turn a role that it lacks, another one than it has, or one to or from system.
+#: The last is dearest, as system turns instruct; an empty message is cheaper than either.
+NAME, RELABEL, RELABEL_SYSTEM = 3, 6, 20
+
+
+def relabel_price(given: str | None, role: str) -> int:
+    """The price of rendering a turn under `role`."""
+    if given == role:
+        return 0
+    if "system" in (given, role):
+        return RELABEL_SYSTEM
+    return RELABEL if given in ROLES else NAME
 
 
 def repair(roles: list[str | None]) -> tuple[int, list[tuple[str, bool, str | None]]]:
@@ -31,7 +43,7 @@ def repair(roles: list[str | None]) -> tuple[int, list[tuple[str, bool, str | No
         options: dict = {}
         for last, (cost, steps) in best.items():
             for new in ROLES:
-                price, merged, before = cost + (0 if new == role else RELABEL), False, None
+                price, merged, before = cost + relabel_price(role, new), False, None
                 if new == last:
                     price, merged = price + MERGE, True
                 elif new not in LEGAL[last]:

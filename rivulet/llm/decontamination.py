@@ -5,7 +5,8 @@ and punctuation don't matter.  An item of m characters that occurs with at most
 shares at least m - q + 1 - k*q runs of q characters (q-grams) with the place where it
 occurs, and all of them lie on a few neighbouring diagonals (position in the text minus
 position in the item).  Shared q-grams are counted in overlapping bands of diagonals;
-bands with enough of them are confirmed by an alignment inside the band.
+bands with enough of them are confirmed by an alignment inside the band.  Short items would
+be found anywhere with edits, so they must occur word for word.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ def find_items(
 
     `start` and `end` are byte offsets in the text's UTF-8 form; of several places, the one
     with the fewest edits is given, then the first.  An item counts as found with at most
-    `edits` edits per character.  Items with fewer than `min_chars` letters and digits are
-    not searched, as they occur by chance; null texts hold nothing.
+    `edits` edits per character.  Items with fewer than `min_chars` letters and digits count
+    without any edit only, from the start of a word to the end of one.  Items without letters
+    and digits are in no text, and null texts hold nothing.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, item long, edits int, start long, end long"
@@ -41,24 +43,29 @@ def find_items(
     scratch, block, size, found = Scratch(docs.sparkSession, "decontamination"), [], 0, []
     for item, text in source.toLocalIterator():
         plain, _, _ = _plain(*textblocks.text_bytes(pa.array([text])))
-        if len(plain) >= max(min_chars, 2 * Q):
+        if len(plain):
             block.append((item, plain.tobytes()))
             size += len(plain)
         if size >= ITEM_BYTES:
-            found.append(scratch.keep(rows.mapInArrow(_finder(Index(block, edits)), schema)))
+            found.append(scratch.keep(rows.mapInArrow(_finder(block, edits, max(min_chars, 2 * Q)), schema)))
             block, size = [], 0
     if block or not found:
-        found.append(rows.mapInArrow(_finder(Index(sorted(block), edits)), schema))
+        found.append(rows.mapInArrow(_finder(sorted(block), edits, max(min_chars, 2 * Q)), schema))
     result = found[0]
     for more in found[1:]:
         result = result.union(more)
     return result.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
-def without_items(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents in which no item is found, in their own columns; null ids stay."""
-    id_col = options.get("id_col", "doc_id")
-    return docs.join(find_items(docs, items, **options).select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+def without_items(docs: DataFrame, items: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
+    """The documents in which no item is found, in their own columns.
+
+    Each row is judged by itself, whether or not its id is null or repeated.
+    """
+    rows = Scratch(docs.sparkSession, "decontamination").keep_numbered(docs)
+    texts = rows.select("number", F.col("row")[text_col].alias("text"))
+    found = find_items(texts, items, id_col="number", **options).select("number").distinct()
+    return rows.join(found, "number", "left_anti").select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +143,52 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int,
     return int(cells[end] >> 32), max(low + int(cells[end] & 0xFFFFFFFF), 0), min(low + end + len(item), len(text))
 
 
-def _finder(index: Index):
+class ShortItems:
+    """Items that must occur exactly, grouped by their length."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.lengths = []
+        for size in sorted({len(text) for _, text in items}):
+            same = [(item, text) for item, text in items if len(text) == size]
+            codes = _codes(np.frombuffer(b"".join(text for _, text in same), np.uint8), size)[::size]
+            order = np.argsort(codes, kind="stable")
+            self.lengths.append((size, codes[order], [same[k] for k in order]))
+
+    def matches(self, data: np.ndarray, offsets: np.ndarray, places: np.ndarray):
+        """Text, item, edits, start and end of each item's first place in each text."""
+        # Where a letter or digit starts a word: other characters or another text come before.
+        begins = np.append(np.diff(places, prepend=-2) > 1, True)
+        begins[offsets] = True
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        for size, codes, items in self.lengths:
+            if len(data) < size:
+                continue
+            at = np.flatnonzero(begins[: len(data) - size + 1] & begins[size:])
+            windows = _codes(data, size)[at]
+            low, high = np.searchsorted(codes, windows, "left"), np.searchsorted(codes, windows, "right")
+            for hit in np.flatnonzero(low < high):
+                begin = int(at[hit])
+                row = int(np.searchsorted(offsets, begin, side="right")) - 1
+                for item, text in items[low[hit] : high[hit]]:
+                    if begin + size <= offsets[row + 1] and data[begin : begin + size].tobytes() == text:
+                        found.setdefault((row, item), (begin, begin + size))
+        for (row, item), (begin, end) in found.items():
+            yield row, item, 0, begin, end
+
+
+def _codes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of `size` bytes, built from runs of half its length."""
+    if size == 1:
+        return data.astype(np.uint64) + np.uint64(1)
+    half = _codes(data, size // 2)
+    codes = textblocks.mix(half[: len(half) - size // 2]) + half[size // 2 :]
+    return codes if size % 2 == 0 else textblocks.mix(codes[:-1]) + data[size - 1 :]
+
+
+def _finder(items: list[tuple[int, bytes]], edits: float, min_chars: int):
+    index = Index([(item, text) for item, text in items if len(text) >= min_chars], edits)
+    short = ShortItems([(item, text) for item, text in items if len(text) < min_chars])
+
     def find(batches):
         seen = np.zeros(1 << _SLOT_BITS, bool)
         seen[_slot(index.grams)] = True
@@ -145,10 +197,9 @@ def _finder(index: Index):
             for first, last in textblocks.row_blocks(batch.column(1), 1 << 20):
                 raw, starts = textblocks.text_bytes(batch.column(1)[first:last])
                 data, offsets, places = _plain(raw, starts)
-                if len(data) < Q or not index.texts:
-                    continue
-                for row, item, edits, begin, end in _matches(index, seen, data, offsets):
-                    found.append((batch.column(0)[first + row].as_py(), int(index.ids[item]), edits, int(places[begin] - starts[row]), int(places[end - 1] + 1 - starts[row])))
+                matches = [(row, int(index.ids[item]), *match) for row, item, *match in _matches(index, seen, data, offsets)] if len(data) >= Q and index.texts else []
+                for row, item, edits, begin, end in (*matches, *short.matches(data, offsets, places)):
+                    found.append((batch.column(0)[first + row].as_py(), item, edits, int(places[begin] - starts[row]), int(places[end - 1] + 1 - starts[row])))
             columns = zip(*found, strict=True) if found else [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "item", "edits", "start", "end"])

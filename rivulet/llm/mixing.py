@@ -22,6 +22,7 @@ from rivulet.llm.textblocks import WORD
 TOLERANCE = 1e-4
 #: Documents of one source and size that are ranked in one piece.
 CELLS = 64
+MEASURES = ("size", "source_size", "target", "copies", "taken")
 
 
 def targets(sizes: list[float], weights: list[float], total: float, limit: float) -> list[float]:
@@ -49,7 +50,15 @@ def mix(
     last, take the weights in turn and share `share` times all words.  A source's taken
     words miss its target by about half its smallest document.  Reruns agree; rows that
     repeat an id get the same number of copies.  Null texts have size 0 and are copied once.
+    Columns with the five names are replaced, all others stay as they are.
     """
+    found = _taken(docs, id_col, text_col, source_col, weights, share, limit)
+    given = [c for c in docs.columns if c not in MEASURES]
+    return found.select(*(F.col("row")[c].alias(c) for c in given), *MEASURES)
+
+
+def _taken(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[float, ...], share: float, limit: int) -> DataFrame:
+    """Each document as `row`, with its measures."""
     spark = docs.sparkSession
     scratch = Scratch(spark, "mixing")
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
@@ -73,17 +82,21 @@ def mix(
     last = ranked.where("rank = extra - 1").select(F.col("source").alias("s"), F.col("size").alias("z"), F.col("place").alias("last"))
     rounded = scratch.keep(rounded.join(last, same, "left").select("source", "size", "source_size", "target", "base", F.shiftright("last", 20).alias("cell"), "last"))
     rule = rounded.select(F.col("source").alias("_source"), F.col("size").alias("_size"), "source_size", "target", "base", "last")
-    names = ("size", "source_size", "target", "copies", "taken")
-    sized = docs.drop(*names).withColumn("size", size)
-    found = sized.join(rule, F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
-    first = F.struct(F.pmod(F.shiftright(place, 20), F.lit(CELLS)), place) <= F.struct(F.pmod(F.shiftright("last", 20), F.lit(CELLS)), "last")
-    copies = F.col("base") + F.coalesce(first, F.lit(False)).cast("long")
-    return found.withColumn("copies", copies).withColumn("taken", F.col("size") * F.col("copies")).drop("_source", "_size", "base", "last")
+    sized = docs.select(F.struct(*docs.columns).alias("row"), F.col(source_col).alias("source"), size.alias("size"), place.alias("place"))
+    found = sized.join(rule, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
+    order = lambda at: F.struct(F.pmod(F.shiftright(at, 20), F.lit(CELLS)), F.col(at))
+    copies = F.col("base") + F.coalesce(order("place") <= order("last"), F.lit(False)).cast("long")
+    return found.withColumn("copies", copies).withColumn("taken", F.col("size") * F.col("copies"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document as often as it is taken, in its own columns."""
-    return mix(docs, **options).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).where("copies > 0").select(docs.columns)
+def mixed_documents(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, limit: int = 2,
+) -> DataFrame:
+    """The mix itself: every document as often as it is taken, with its own columns unchanged."""
+    found = _taken(docs, id_col, text_col, source_col, weights, share, limit).where("copies > 0")
+    repeated = found.select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _frame(spark, names: list, **columns: list) -> DataFrame:

@@ -22,6 +22,7 @@ BOILERPLATE = (
 )
 #: Doubled marks, as in shouting and markup left-overs.
 MARKED = r"[!?]{2,}|[#*$%&|<>]{2,}"
+LONE_SHARE = 4
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "kept")
 
 
@@ -34,8 +35,8 @@ def clean_lines(
     A line fails as navigation, as boilerplate, or when it has a doubled mark for every
     three words or fewer.  `clean_text` has the other lines.  A document is kept if they
     hold at least `least_left_percent` of its characters in words, and `base_failed` is
-    false.  A lone boilerplate line doesn't count as lost while `least_words` words are left
-    (a short text with a licence line is no page furniture).
+    false.  A lone boilerplate line doesn't count as lost while it is at most `LONE_SHARE`
+    times as long as the rest (a text with a licence line is no page furniture).
 
     Measures: `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word, equal
     to an earlier one), `n_repeat_words` (words in runs of `window` words that occur twice
@@ -44,7 +45,7 @@ def clean_lines(
     """
     given = [c for c in docs.columns if c not in MEASURES]
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(*given, _let(text, lambda text: _measures(text, window, least_words)).alias("_found"))
+    rows = docs.select(*given, _let(text, lambda text: _measures(text, window)).alias("_found"))
     words, repeated = F.col("_found.n_words"), F.col("_found.n_repeat_words")
     failed = (words < least_words) | (100 * repeated > most_repeated_percent * words)
     chars, left_chars = F.col("_found.word_chars"), F.col("_found.left_chars")
@@ -62,7 +63,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _measures(text: Column, window: int, least_words: int) -> Column:
+def _measures(text: Column, window: int) -> Column:
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return _let(
@@ -75,7 +76,7 @@ def _measures(text: Column, window: int, least_words: int) -> Column:
             _repeated_words(of["words"], window).cast("long").alias("n_repeat_words"),
             of["clean"].alias("clean_text"),
             _word_chars(of["clean"]).alias("left_chars"),
-            F.when(_boilerplate(text) & (F.regexp_count(of["clean"], F.lit(WORD)) >= least_words), _lone_boilerplate(text)).otherwise(0).alias("forgiven"),
+            F.when(_boilerplate(text), _forgiven(text, _word_chars(of["clean"]))).otherwise(0).alias("forgiven"),
         ),
     )
 
@@ -84,11 +85,12 @@ def _word_chars(text: Column) -> Column:
     return F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
 
 
-def _lone_boilerplate(text: Column) -> Column:
-    """Characters in words of the only line that fails, if it fails as boilerplate alone."""
+def _forgiven(text: Column, left: Column) -> Column:
+    """Characters in words of the only line that fails, if it is boilerplate and not too long for the rest."""
     failed = F.filter(F.split(text, "\n"), _line_fails)
-    lone = lambda lines: F.when((F.size(lines) == 1) & ~_furniture(F.get(lines, F.lit(0))), _word_chars(F.get(lines, F.lit(0)))).otherwise(0)
-    return _let(failed, lone)
+    chars = lambda lines: _word_chars(F.get(lines, F.lit(0)))
+    lone = lambda lines: (F.size(lines) == 1) & ~_furniture(F.get(lines, F.lit(0))) & (chars(lines) <= LONE_SHARE * left)
+    return _let(failed, lambda lines: F.when(lone(lines), chars(lines)).otherwise(0))
 
 
 def _cleaned(text: Column) -> Column:

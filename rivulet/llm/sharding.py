@@ -13,31 +13,43 @@ import json
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from rivulet.llm.ranking import spread_rank
 
+#: Least number of blocks, and rows in each where there are more.
+BLOCKS, BLOCK_ROWS = 1024, 10_000
 
-def shuffle_into_shards(rows: DataFrame, shards: int, *, id_col: str = "doc_id", seed: int = 0) -> DataFrame:
+
+def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0, blocks: int | None = None) -> DataFrame:
     """All rows with `shard`, from 0, and `slot`, their place in the shard, gapless from 0.
 
-    The same rows and seed give the same shards.  Null and repeated ids are allowed: such
-    rows are told apart only by chance.  Columns named `shard` and `slot` are replaced.
+    The same rows and seed give the same shards, whatever the cluster; `blocks` follows from
+    the number of rows unless it is given.  Equal rows start in one block but are dealt out
+    like any others.  Columns named `shard` and `slot` are replaced, all others stay as they are.
     """
     spark = rows.sparkSession
-    # Several blocks for each task keep the tasks even.
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    draw = lambda step: F.xxhash64(F.lit(f"{seed}/{step}"), F.col(id_col).cast("string"))
-    rows = rows.drop("shard", "slot").withColumn("_block", F.pmod(draw("block"), F.lit(blocks)).cast("int"))
-    counts = {row["_block"]: row["count"] for row in rows.groupBy("_block").count().collect()}
+    blocks = blocks or max(BLOCKS, rows.count() // BLOCK_ROWS)
+    given = [f.name for f in rows.schema.fields if f.name not in ("shard", "slot")]
+    hashed = [f.name for f in rows.schema.fields if f.name in given and not isinstance(f.dataType, MapType)]
+    draw = lambda step, *of: F.xxhash64(F.lit(f"{seed}/{step}"), *of)
+    content = draw("block", *(F.struct(F.isnull(F.col(f"`{name}`")), F.col(f"`{name}`")) for name in hashed))
+    rows = rows.select(F.struct(*(F.col(f"`{name}`") for name in given)).alias("row"), content.alias("content"))
+    rows = rows.withColumn("block", F.pmod("content", F.lit(blocks)).cast("int"))
+    counts = {row["block"]: row["count"] for row in rows.groupBy("block").count().collect()}
     ends = np.cumsum(communication_matrix([counts.get(b, 0) for b in range(blocks)], shards, seed), axis=1)
-    table = json.dumps([{"b": b, "ends": row} for b, row in enumerate(ends.tolist())])
-    plan = spark.range(1).select(F.inline(F.from_json(F.lit(table), "array<struct<b: int, ends: array<bigint>>>")))
-    order = Window.partitionBy("_block").orderBy(draw("deal"), id_col)
-    dealt = rows.withColumn("_turn", F.row_number().over(order)).join(F.broadcast(plan), F.col("_block") == F.col("b"))
+    table = json.dumps([{"block": b, "ends": row} for b, row in enumerate(ends.tolist())])
+    plan = spark.range(1).select(F.inline(F.from_json(F.lit(table), "array<struct<block: int, ends: array<bigint>>>")))
+    # Equal rows are numbered, so that each draws for itself.  All steps inside a block share one exchange.
+    rows = rows.repartition("block")
+    copy = F.row_number().over(Window.partitionBy("block", "content").orderBy("content"))
+    rows = rows.withColumn("own", draw("deal", F.col("content"), copy))
+    turn = F.row_number().over(Window.partitionBy("block").orderBy("own"))
+    dealt = rows.withColumn("turn", turn).join(F.broadcast(plan), "block")
     # The row's shard is the number of shards whose rows all come before its turn.
-    shard = F.size(F.filter("ends", lambda end: end < F.col("_turn"))).alias("shard")
-    dealt = dealt.select(*(c for c in rows.columns if c != "_block"), shard)
-    return spread_rank(dealt, ["shard"], draw("slot"), max(1, blocks // shards), [id_col]).withColumnRenamed("rank", "slot")
+    shard = F.size(F.filter("ends", lambda end: end < F.col("turn"))).alias("shard")
+    placed = spread_rank(dealt.select("row", "own", shard), ["shard"], draw("slot", F.col("own")), max(1, blocks // shards), ["own"])
+    return placed.select(*(F.col("row")[name].alias(name) for name in given), "shard", F.col("rank").alias("slot"))
 
 
 def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
@@ -59,12 +71,18 @@ def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarra
 def _hypergeometric(rng: np.random.Generator, good: int, bad: int, count: int) -> int:
     """How many of `count` rows drawn from good + bad are good.
 
-    The generator takes up to 10**9 of each; beyond, the normal distribution with the same
-    mean and variance is as good, and the margins stay exact.
+    The generator takes up to 10**9 of each.  Beyond, the probabilities follow from one
+    another, starting at any of them; those left out, 40 standard deviations from the mean,
+    are smaller than the rounding of the others.
     """
     if max(good, bad) < 10**9:
         return int(rng.hypergeometric(good, bad, count))
     total = good + bad
-    mean = count * good / total
-    spread = (mean * (bad / total) * (total - count) / (total - 1)) ** 0.5
-    return int(min(max(round(rng.normal(mean, spread)), count - bad, 0), good, count))
+    mean = count * good // total
+    reach = 40 * int((count * (good / total) * (bad / total) * (total - count) / max(total - 1, 1)) ** 0.5 + 2)
+    least, most = max(mean - reach, count - bad, 0), min(mean + reach, good, count)
+    k = np.arange(least, most, dtype=np.float64)
+    ratios = np.log(good - k) + np.log(count - k) - np.log(k + 1) - np.log(bad - count + k + 1)
+    weights = np.concatenate([[0.0], np.cumsum(ratios)])
+    chances = np.cumsum(np.exp(weights - weights.max()))
+    return least + int(np.searchsorted(chances, rng.random() * chances[-1], side="right"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.session import job_folder
 
@@ -26,3 +27,7 @@ class Scratch:
         path = f"{self.folder}/table-{self.tables}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep_numbered(self, df: DataFrame) -> DataFrame:
+        """The rows, each as `row` with a `number` of its own, which stays the same from here on."""
+        return self.keep(df.select(F.monotonically_increasing_id().alias("number"), F.struct(*df.columns).alias("row")))

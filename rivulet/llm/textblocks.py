@@ -92,7 +92,7 @@ def windows(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarra
     """
     counts = np.diff(bounds)
     joined = np.zeros(len(words), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         joined[: len(words) - k] = joined[: len(words) - k] * np.uint64(_BASE) + words[k:]
     keep = np.minimum(counts, np.maximum(counts - size + 1, 1))
     starts = np.concatenate([[0], np.cumsum(keep)])

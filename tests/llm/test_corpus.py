@@ -109,6 +109,39 @@ def test_shards_are_even_and_gapless(spark):
     assert all(s == [*range(len(s))] for s in slots)
 
 
+def test_shuffle_deals_copies_apart_and_alike_on_any_cluster(spark):
+    rows = [(k // 2, "same", 1, 2, 3) for k in range(8000)]
+    table = docs(spark, rows, ", b int, ends int, rank int")
+    found = sharding.shuffle_into_shards(table, 16)
+    assert found.columns == [*table.columns, "shard", "slot"]
+    found = found.toPandas()
+    together = (found.groupby("doc_id").shard.nunique() == 1).mean()
+    assert 0.04 < together < 0.09
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        again = sharding.shuffle_into_shards(table.repartition(3), 16).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    order = lambda rows: [*rows.sort_values(["shard", "slot"]).doc_id]
+    assert order(found) == order(again)
+
+
+def test_large_counts_follow_the_same_law():
+    rng = np.random.default_rng(1)
+    drawn = np.array([sharding._hypergeometric(rng, 2 * 10**9, 6 * 10**9, 10**6) for _ in range(300)])
+    spread = (10**6 * 0.25 * 0.75) ** 0.5
+    assert abs(drawn.mean() - 250_000) < 4 * spread / 300**0.5 and 0.85 < drawn.std() / spread < 1.15
+    assert sharding._hypergeometric(rng, 10**9, 0, 5) == 5 and sharding._hypergeometric(rng, 10**9, 10**9, 2 * 10**9) == 10**9
+
+
+def test_mixed_documents_keep_their_columns(spark):
+    table = docs(spark, [(k % 30, "w " * (k % 50), "ab"[k % 2], k, "x", "y", "z") for k in range(100)], ", source string, size int, target string, base string, last string")
+    found = mixing.mixed_documents(table)
+    assert found.columns == table.columns
+    assert set(map(tuple, found.collect())) <= set(map(tuple, table.collect()))
+
+
 def test_communication_matrix_has_its_margins():
     matrix = sharding.communication_matrix([5, 0, 17, 3 * 10**9], 4, 0)
     assert matrix.sum(axis=1).tolist() == [5, 0, 17, 3 * 10**9]
@@ -119,24 +152,39 @@ def test_repairs_are_the_cheapest():
     def legal(roles):
         return all(b in chat_format.LEGAL[a] for a, b in zip([None, *roles], roles))
 
-    for size in range(1, 5):
+    def price(given, steps):
+        """The price of a repair, or None where it leaves an illegal order."""
+        messages, total = [], 0
+        for (role, merged, before), turn in zip(steps, given, strict=True):
+            if merged and (not messages or messages[-1] != role):
+                return None
+            total += chat_format.relabel_price(turn, role) + merged * chat_format.MERGE + bool(before) * chat_format.INSERT
+            messages += ([before] if before else []) + ([] if merged else [role])
+        return total if legal(messages) else None
+
+    ways = [(role, True, None) for role in chat_format.ROLES]
+    ways += [(role, False, before) for role in chat_format.ROLES for before in (None, *chat_format.ROLES)]
+    for size in range(1, 4):
+        repairs = [*itertools.product(ways, repeat=size)]
         for roles in itertools.product([*chat_format.ROLES, None], repeat=size):
             cost, steps = chat_format.repair(list(roles))
-            messages, price = [], 0
-            for (role, merged, before), given in zip(steps, roles, strict=True):
-                price += (role != given) * chat_format.RELABEL + merged * chat_format.MERGE + bool(before) * chat_format.INSERT
-                messages += ([before] if before else []) + ([] if merged else [role])
-            assert legal(messages) and price == cost
+            assert price(roles, steps) == cost == min(p for steps in repairs if (p := price(roles, steps)) is not None)
             assert (cost == 0) == legal(roles)
 
 
+def test_an_opening_answer_never_becomes_instructions():
+    for rest in (["user", "assistant"], ["assistant"], []):
+        _, steps = chat_format.repair(["assistant", *rest])
+        assert all(role != "system" for role, _, _ in steps) and steps[0][2] == "user"
+
+
 def test_conversations_with_odd_turns(spark):
     turns = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 1, "user", None), (1, 2, None, "x"), (2, None, "assistant", "y")]
     rows = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
     found = {r.conv_id: r for r in rows.collect()}
     assert (found[1].n_turns, found[1].n_messages, found[1].repair_cost) == (3, 2, 4)
     assert found[1].text == "<|user|>\nhi\n\n<|end|>\n<|assistant|>\nx\n<|end|>\n"
-    assert found[2].repair_cost == chat_format.RELABEL
+    assert found[2].repair_cost == chat_format.INSERT
 
 
 def chances(grams, times):

@@ -95,7 +95,8 @@ def test_items_are_found_despite_edits(spark):
     assert (found[1].edits, found[1].start, found[1].end) == (0, len(around), len(around + item))
     assert 0 < found[2].edits <= 4
     kept = decontamination.without_items(docs, items)
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 4]
+    # Rows that share an id are judged one by one: only the first half of the item is in one of them.
+    assert sorted((r.doc_id, r.text and len(r.text)) for r in kept.collect()) == [(3, len(around)), (4, None), (5, 100)]
     assert decontamination.find_items(docs, items.limit(0)).collect() == []
 
 
@@ -151,3 +152,24 @@ def test_short_documents_must_keep_their_share(spark):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     found = {r.text: r.kept for r in quality_rules.clean_lines(docs).collect()}
     assert found == texts
+
+
+def test_short_items_are_found_word_for_word(spark):
+    # All texts are made up.
+    items = [(1, "What is 2+2?"), (2, "Why?"), (3, "who are you and what do you do"), (4, "?!"), (5, "")]
+    texts = ["So: what IS 2 + 2", "what is 22b", "somewhat is 22", "Whyever", "... why", "who are you, and what do you do.", "who are you and what do you dq", "", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_items(docs, table).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(0, 1, 0), (4, 2, 0), (5, 3, 0)]
+    assert {r.doc_id: texts[r.doc_id][r.start : r.end] for r in found} == {0: "what IS 2 + 2", 4: "why", 5: "who are you, and what do you do"}
+
+
+def test_filters_judge_rows_without_an_id_of_their_own(spark):
+    text = " ".join(f"word{k}" for k in range(60))
+    rows = [(None, text, 1), (None, text, 2), (7, text, 3), (7, "something else entirely", 4), (7, "a why b", 5), (None, "why", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, number int")
+    kept = near_duplicates.one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(r.number for r in kept.collect())[1:] == [4, 5, 6]
+    clean = decontamination.without_items(docs, spark.createDataFrame([(1, "Why?")], "item_id long, text string"))
+    assert clean.columns == docs.columns and sorted(r.number for r in clean.collect()) == [1, 2, 3, 4]
