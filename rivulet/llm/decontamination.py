@@ -57,12 +57,12 @@ def find_items(
     return result.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
-def without_items(docs: DataFrame, items: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
+def without_items(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents in which no item is found, in their own columns.
 
     Each row is judged by itself, whether or not its id is null or repeated.
     """
-    rows = Scratch(docs.sparkSession, "decontamination").keep_numbered(docs)
+    rows = Scratch(docs.sparkSession, "decontamination").numbered(docs, id_col)
     texts = rows.select("number", F.col("row")[text_col].alias("text"))
     found = find_items(texts, items, id_col="number", **options).select("number").distinct()
     return rows.join(found, "number", "left_anti").select(*(F.col("row")[c].alias(c) for c in docs.columns))

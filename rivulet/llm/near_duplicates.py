@@ -336,12 +336,12 @@ def shared_counts(sets: list[np.ndarray], query: np.ndarray, width: int = 4096)
     return common.astype(np.int64)
 
 
-def one_of_each(docs: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
+def one_of_each(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents without all but one of each group, in their own columns.
 
     Each row is judged by itself, whether or not its id is null or repeated.
     """
-    rows = Scratch(docs.sparkSession, "near_duplicates").keep_numbered(docs)
+    rows = Scratch(docs.sparkSession, "near_duplicates").numbered(docs, id_col)
     texts = rows.select("number", F.col("row")[text_col].alias("text"))
     repeated = near_duplicates(texts, id_col="number", **options).where("not kept").select("number")
     return rows.join(repeated, "number", "left_anti").select(*(F.col("row")[c].alias(c) for c in docs.columns))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from rivulet.llm.ranking import spread_rank
+from rivulet.llm.storage import Scratch
 
 #: Least number of blocks, and rows in each where there are more.
 BLOCKS, BLOCK_ROWS = 1024, 10_000
@@ -25,31 +26,36 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0, blocks:
     """All rows with `shard`, from 0, and `slot`, their place in the shard, gapless from 0.
 
     The same rows and seed give the same shards, whatever the cluster; `blocks` follows from
-    the number of rows unless it is given.  Equal rows start in one block but are dealt out
-    like any others.  Columns named `shard` and `slot` are replaced, all others stay as they are.
+    the number of rows unless it is given.  Equal rows are dealt out one by one like any
+    others.  Columns named `shard` and `slot` are replaced, all others stay as they are.
     """
-    spark = rows.sparkSession
-    blocks = blocks or max(BLOCKS, rows.count() // BLOCK_ROWS)
+    spark, scratch = rows.sparkSession, Scratch(rows.sparkSession, "sharding")
     given = [f.name for f in rows.schema.fields if f.name not in ("shard", "slot")]
-    hashed = [f.name for f in rows.schema.fields if f.name in given and not isinstance(f.dataType, MapType)]
+    hashed = [f"`{f.name}`" for f in rows.schema.fields if f.name in given and not isinstance(f.dataType, MapType)]
     draw = lambda step, *of: F.xxhash64(F.lit(f"{seed}/{step}"), *of)
-    content = draw("block", *(F.struct(F.isnull(F.col(f"`{name}`")), F.col(f"`{name}`")) for name in hashed))
-    rows = rows.select(F.struct(*(F.col(f"`{name}`") for name in given)).alias("row"), content.alias("content"))
-    rows = rows.withColumn("block", F.pmod("content", F.lit(blocks)).cast("int"))
-    counts = {row["block"]: row["count"] for row in rows.groupBy("block").count().collect()}
+    content = [F.struct(F.isnull(name), F.col(name)) for name in hashed]
+    rows = rows.select(F.struct(*(F.col(f"`{name}`") for name in given)).alias("row"), draw("a", *content).alias("a"), draw("b", *content).alias("b"))
+    # Places are drawn for slim tickets, one for each row; equal rows have interchangeable ones.
+    copies = rows.groupBy("a", "b").agg(F.count("*").alias("copies"))
+    some = F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / BLOCK_ROWS))
+    copies = copies.withColumn("some", F.explode(some)).withColumn("first", F.col("some") * BLOCK_ROWS)
+    each = F.sequence(F.col("first"), F.least("copies", F.col("first") + BLOCK_ROWS) - 1)
+    tickets = copies.select("a", "b", F.explode(each).alias("copy")).select("a", "b", draw("deal", "a", "b", "copy").alias("own"))
+    tickets = scratch.keep(tickets)
+    blocks = blocks or max(BLOCKS, tickets.count() // BLOCK_ROWS)
+    tickets = tickets.withColumn("block", F.pmod("own", F.lit(blocks)).cast("int"))
+    counts = {row["block"]: row["count"] for row in tickets.groupBy("block").count().collect()}
     ends = np.cumsum(communication_matrix([counts.get(b, 0) for b in range(blocks)], shards, seed), axis=1)
     table = json.dumps([{"block": b, "ends": row} for b, row in enumerate(ends.tolist())])
     plan = spark.range(1).select(F.inline(F.from_json(F.lit(table), "array<struct<block: int, ends: array<bigint>>>")))
-    # Equal rows are numbered, so that each draws for itself.  All steps inside a block share one exchange.
-    rows = rows.repartition("block")
-    copy = F.row_number().over(Window.partitionBy("block", "content").orderBy("content"))
-    rows = rows.withColumn("own", draw("deal", F.col("content"), copy))
-    turn = F.row_number().over(Window.partitionBy("block").orderBy("own"))
-    dealt = rows.withColumn("turn", turn).join(F.broadcast(plan), "block")
-    # The row's shard is the number of shards whose rows all come before its turn.
+    turn = F.row_number().over(Window.partitionBy("block").orderBy("own", "a", "b"))
+    dealt = tickets.withColumn("turn", turn).join(F.broadcast(plan), "block")
+    # The ticket's shard is the number of shards whose tickets all come before its turn.
     shard = F.size(F.filter("ends", lambda end: end < F.col("turn"))).alias("shard")
-    placed = spread_rank(dealt.select("row", "own", shard), ["shard"], draw("slot", F.col("own")), max(1, blocks // shards), ["own"])
-    return placed.select(*(F.col("row")[name].alias(name) for name in given), "shard", F.col("rank").alias("slot"))
+    ties = ["own", "a", "b"]
+    placed = spread_rank(dealt.select(*ties, shard), ["shard"], draw("slot", "own"), max(1, blocks // shards), ties)
+    found = rows.dropDuplicates(["a", "b"]).join(placed, ["a", "b"])
+    return found.select(*(F.col("row")[name].alias(name) for name in given), "shard", F.col("rank").alias("slot"))
 
 
 def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:

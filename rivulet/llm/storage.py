@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rivulet.session import job_folder
 
@@ -28,6 +29,15 @@ class Scratch:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def keep_numbered(self, df: DataFrame) -> DataFrame:
-        """The rows, each as `row` with a `number` of its own, which stays the same from here on."""
-        return self.keep(df.select(F.monotonically_increasing_id().alias("number"), F.struct(*df.columns).alias("row")))
+    def numbered(self, df: DataFrame, id_col: str) -> DataFrame:
+        """The rows, each as `row` with a `number` of its own.
+
+        This is the row's id if all ids are whole numbers and differ.  If not, rows get new
+        numbers, in a table that keeps them.
+        """
+        row = F.struct(*df.columns).alias("row")
+        if isinstance(df.schema[id_col].dataType, IntegralType):
+            rows, ids = df.agg(F.count("*"), F.count_distinct(id_col)).first()
+            if rows == ids:
+                return df.select(F.col(id_col).cast("long").alias("number"), row)
+        return self.keep(df.select(F.monotonically_increasing_id().alias("number"), row))
