@@ -61,6 +61,12 @@ def epoch_ms_to_timestamp(c: Column | str) -> Column:
     return F.when(is_epoch_ms(c), F.timestamp_millis(c.try_cast("long")))
 
 
+def utc_seconds(c: Column | str) -> Column:
+    """The field as a timestamp when it is a valid UTC time `yyyy-MM-dd HH:mm:ss`, else null."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.concat(c, F.lit("Z")).try_cast("timestamp"))
+
+
 def split_fields(c: Column | str, separator: str) -> Column:
     """Split at every single separator; empty fields, trailing ones included, are kept."""
     return F.split(_col(c), _regex_literal(separator), -1)

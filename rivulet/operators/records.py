@@ -128,6 +128,20 @@ def csv_fields(value: Column, schema: str, options: dict[str, str] | None = None
     return F.struct(*(typed(f).alias(f.name) for f in declared.fields))
 
 
+def purchase_records(lines: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Purchases from archived CSV lines: exact text, null when empty, and the amount as a double.
+
+    `amount` is the number as written, for exact sums.  Header lines are left out.
+    """
+    fields = split_fields("value", ",")
+    text = {name: F.nullif(field(fields, k), F.lit("")) for k, name in enumerate(("transactionId", "customerId", "itemId"))}
+    paid = field(fields, 3)
+    amount = F.when(is_decimal(paid), F.trim(paid))
+    return lines.where("line_no > 1").select(
+        *keep, *[c.alias(name) for name, c in text.items()], decimal_or_null(paid).alias("amountPaid"), amount.alias("amount")
+    )
+
+
 def amount_is_usable(value: Column) -> Column:
     """True when a purchase line's fourth field is a decimal amount."""
     return is_decimal(field(split_fields(value, ","), 3))

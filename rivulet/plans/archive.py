@@ -14,8 +14,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators.quarantine import quarantine
-from rivulet.operators.records import QUOTES, TICKS, TRADES
-from rivulet.plans import intake, quotes, spend, ticks, trades, words
+from rivulet.operators.records import QUOTES, TICKS, TRADES, purchase_records
+from rivulet.plans import baskets, intake, market, quotes, reporting, revenue, spend, ticks, trades, words
 from rivulet.session import job_folder
 from rivulet.sources.landing import landing_log
 
@@ -88,6 +88,34 @@ def purchase_amount_rejects(spark: SparkSession, log_dir: str) -> DataFrame:
     return spend.amount_rejects(_log(spark, log_dir, "purchase_csv"))
 
 
+def also_bought(spark: SparkSession, log_dir: str) -> DataFrame:
+    """For every item, the ten others that most of its customers bought too."""
+    return baskets.also_bought(purchase_records(_log(spark, log_dir, "purchase_csv")))
+
+
+def customer_revenue_ranking(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Known customers by what they paid in web shop and tills, with the share of revenue."""
+    channels = [_log(spark, log_dir, feed) for feed in ("purchase_csv", "till_csv")]
+    return revenue.ranking(channels, _log(spark, log_dir, "buyer_csv"))
+
+
+def market_event_history(spark: SparkSession, log_dir: str, work: str | None = None) -> DataFrame:
+    """All five market feeds as one typed history; an existing `work` folder gets the new files."""
+    layouts = {"quote_lines": QUOTES, "tick_lines": TICKS, "tick_csv": None, "trade_lines": TRADES, "desk_trade_lines": TRADES}
+    feeds = {feed: (_log(spark, log_dir, feed), layout) for feed, layout in layouts.items()}
+    return market.load_history(feeds, work or job_folder(spark, "market_event_history"))
+
+
+def market_index(spark: SparkSession, log_dir: str) -> DataFrame:
+    """One index figure per minute for the whole market."""
+    return market.minute_index(_log(spark, log_dir, "quote_lines"))
+
+
+def staff_reporting_lines(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The head of each person's reporting line, the levels up to them, and the person's team."""
+    return reporting.reporting_lines(_log(spark, log_dir, "employee_json"), job_folder(spark, "staff_reporting_lines"))
+
+
 def word_tokens(spark: SparkSession, log_dir: str) -> DataFrame:
     """Every token occurrence of the text feed."""
     return words.word_tokens(_log(spark, log_dir, "word_lines"))
@@ -237,6 +265,83 @@ SELECT file_name, value FROM p
 WHERE NOT coalesce(regexp_matches(f[4], '{SQL_DECIMAL}'), false)
 """
 
+PURCHASE_LINES_SQL = """
+SELECT arrived_at, line_no, line_id, nullif(f[1], '') AS transaction, nullif(f[2], '') AS customer, nullif(f[3], '') AS item, f[4] AS paid
+FROM (SELECT *, string_split(value, ',') AS f FROM {table} WHERE line_no > 1)
+"""
+
+ALSO_BOUGHT_SQL = f"""
+WITH b AS (SELECT DISTINCT customer, item FROM ({PURCHASE_LINES_SQL.format(table="purchase_csv")}) WHERE customer IS NOT NULL AND item IS NOT NULL),
+p AS (SELECT a.item AS "itemId", b.item AS other_item, count(*) AS customers FROM b AS a JOIN b USING (customer) WHERE a.item <> b.item GROUP BY ALL)
+SELECT "itemId", row_number() OVER (PARTITION BY "itemId" ORDER BY customers DESC, other_item) AS place, other_item, customers
+FROM p QUALIFY place <= 10
+"""
+
+_NEWEST_PURCHASES_SQL = """
+SELECT last(customer ORDER BY arrived_at, line_no) AS customer, last(paid ORDER BY arrived_at, line_no) AS paid
+FROM ({lines}) GROUP BY transaction, CASE WHEN transaction IS NULL THEN line_id END
+"""
+
+CUSTOMER_REVENUE_RANKING_SQL = rf"""
+WITH p AS ({" UNION ALL ".join(_NEWEST_PURCHASES_SQL.format(lines=PURCHASE_LINES_SQL.format(table=t)) for t in ("purchase_csv", "till_csv"))}),
+t AS (
+  SELECT customer AS "customerId", round(sum(CAST(trim(paid) AS DECIMAL(28, 8))), 2)::DOUBLE AS total_paid FROM p
+  WHERE regexp_matches(paid, '{SQL_DECIMAL}') AND customer IN (SELECT string_split(value, ',')[1] FROM buyer_csv WHERE line_no > 1)
+  GROUP BY ALL
+)
+SELECT "customerId", total_paid, rank() OVER (ORDER BY total_paid DESC) AS place,
+       sum(total_paid) OVER (ORDER BY total_paid DESC) / nullif(sum(total_paid) OVER (), 0) AS revenue_share
+FROM t
+"""
+
+MARKET_EVENT_HISTORY_SQL = rf"""
+WITH l AS (
+  SELECT 'quote_lines' AS feed, *, string_split(value, ',') AS f, f[1] AS s, f[2] AS n, f[3] AS t FROM quote_lines
+  UNION ALL SELECT 'tick_lines', *, string_split(value, ',') AS f, f[2], f[3], f[1] FROM tick_lines
+  UNION ALL SELECT 'tick_csv', *, string_split(value, ',') AS f, f[2], f[3], f[1] FROM tick_csv
+  UNION ALL SELECT 'trade_lines', *, string_split(value, ' ') AS f, f[2], f[3], f[1] FROM trade_lines
+  UNION ALL SELECT 'desk_trade_lines', *, string_split(value, ' ') AS f, f[2], f[3], f[1] FROM desk_trade_lines
+), files AS (SELECT feed, file_name, min(arrived_at) AS landed, list(value ORDER BY line_no) AS lines FROM l GROUP BY ALL),
+typed AS (
+  SELECT *, CASE WHEN feed = 'tick_csv' THEN CASE WHEN length(t) = 19 THEN try_strptime(t, '%Y-%m-%d %H:%M:%S') END
+                 WHEN regexp_matches(t, '{SQL_EPOCH_MS}') THEN make_timestamp(TRY_CAST(t AS BIGINT) * 1000) END AS "eventTime"
+  FROM l WHERE len(f) >= 3 AND regexp_matches(n, '{SQL_DECIMAL}')
+)
+SELECT feed, nullif(upper(trim(s)), '') AS symbol, TRY_CAST(regexp_extract(n, '{SQL_NUMBER}', 0) AS DOUBLE) AS value, "eventTime"
+FROM typed JOIN files AS a USING (feed, file_name)
+WHERE "eventTime" IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM files AS b WHERE b.feed = a.feed AND b.lines = a.lines AND b.landed < a.landed)
+"""
+
+MARKET_INDEX_SQL = rf"""
+WITH q AS (
+  SELECT upper(trim(id)) AS id, "timeStamp" AS t, max(price) AS price FROM ({QUOTE_PARSE_SQL}) WHERE price > 0 GROUP BY ALL
+), m AS (SELECT DISTINCT time_bucket(INTERVAL 1 MINUTE, t, TIMESTAMP '1970-01-01') AS "minute" FROM q),
+base AS (SELECT id, arg_min(price, t) AS base, min(t) AS since FROM q GROUP BY id),
+known AS (SELECT "minute", "minute" + INTERVAL 1 MINUTE - INTERVAL 1 MICROSECOND AS until, id, base FROM m JOIN base ON since < "minute" + INTERVAL 1 MINUTE)
+SELECT "minute", count(*) AS instruments, 100 * avg(q.price / base) AS index_value
+FROM known ASOF JOIN q ON known.id = q.id AND known.until >= q.t GROUP BY ALL
+"""
+
+STAFF_REPORTING_LINES_SQL = r"""
+WITH RECURSIVE r AS (
+  SELECT arrived_at, line_no, TRY_CAST(value AS JSON) AS j FROM employee_json WHERE json_valid(value)
+), w AS (
+  SELECT arrived_at, line_no, json_extract(j, '$.empId') AS e, json_extract(j, '$.manager.empId') AS m FROM r WHERE json_type(j) = 'OBJECT'
+), p AS (
+  SELECT CAST(e AS BIGINT) AS id, last(CASE WHEN json_type(m) IN ('BIGINT', 'UBIGINT') THEN CAST(m AS BIGINT) END ORDER BY arrived_at, line_no) AS manager
+  FROM w WHERE json_type(e) IN ('BIGINT', 'UBIGINT') GROUP BY ALL
+), up AS (
+  SELECT id, manager AS above FROM p WHERE manager IS NOT NULL
+  UNION SELECT up.id, p.manager FROM up JOIN p ON p.id = up.above WHERE p.manager IS NOT NULL
+), heads AS (
+  SELECT up.id, max(CASE WHEN p.manager IS NULL THEN above END) AS head, count(*) AS levels FROM up LEFT JOIN p ON p.id = up.above GROUP BY up.id
+), teams AS (SELECT above AS id, count(*) AS n FROM up WHERE id <> above GROUP BY above)
+SELECT p.id AS "empId", CASE WHEN manager IS NULL THEN p.id ELSE head END AS head_id,
+       CASE WHEN manager IS NULL THEN 0 WHEN head IS NOT NULL THEN levels END AS levels, coalesce(n, 0) AS team_size
+FROM p LEFT JOIN heads USING (id) LEFT JOIN teams USING (id)
+"""
+
 WORD_TOKENS_SQL = r"""
 SELECT unnest(CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
                    ELSE string_split(rtrim(value, ' '), ' ') END) AS word
@@ -264,6 +369,11 @@ SQL = {
     "tick_price_bars": TICK_PRICE_BARS_SQL,
     "feed_intake_audit": FEED_INTAKE_AUDIT_SQL,
     "purchase_amount_rejects": PURCHASE_AMOUNT_REJECTS_SQL,
+    "also_bought": ALSO_BOUGHT_SQL,
+    "customer_revenue_ranking": CUSTOMER_REVENUE_RANKING_SQL,
+    "market_event_history": MARKET_EVENT_HISTORY_SQL,
+    "market_index": MARKET_INDEX_SQL,
+    "staff_reporting_lines": STAFF_REPORTING_LINES_SQL,
     "word_tokens": WORD_TOKENS_SQL,
     "word_tokens_with_arrival": WORD_TOKENS_WITH_ARRIVAL_SQL,
 }

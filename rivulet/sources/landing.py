@@ -69,13 +69,17 @@ def landing_lines(
     *,
     stream: bool = True,
     max_files_per_trigger: int | None = 1,
+    position: str | None = None,
 ) -> DataFrame:
     """Text lines of the landed files: `value, file_name, arrived_at`.
 
-    Only a line feed ends a line; a carriage return stays part of its text.
+    Only a line feed ends a line; a carriage return stays part of its text.  `position` names
+    a column for where the line's part of the file begins.
     """
     df = _reader(spark, stream, max_files_per_trigger).format("text").option("lineSep", "\n").load(root)
-    return _with_file_columns(df, root, ["value"])
+    if position:
+        df = df.withColumn(position, F.col("_metadata.file_block_start"))
+    return _with_file_columns(df, root, ["value", *([position] if position else [])])
 
 
 def landing_csv(

@@ -125,7 +125,8 @@ def with_aside(result: DataFrame, aside: DataFrame) -> DataFrame:
     return result.select(*tagged("result")).union(aside.select(*tagged("aside")))
 
 
-def _overwrite_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+def overwrite_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write the rows as partition `batch=<id>` of the table, in place of what it held."""
     numbered = rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
     numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
 
@@ -157,10 +158,10 @@ def batch_writer(
         try:
             rows = stored
             if aside_path:
-                _overwrite_batch(stored.where("aside is not null").select("aside.*"), batch_id, aside_path)
+                overwrite_batch(stored.where("aside is not null").select("aside.*"), batch_id, aside_path)
                 rows = stored.where("result is not null").select("result.*")
             rows = transform(rows, batch_id) if transform else rows
-            _overwrite_batch(rows.orderBy(sort_by) if sort_by else rows, batch_id, path)
+            overwrite_batch(rows.orderBy(sort_by) if sort_by else rows, batch_id, path)
         finally:
             if sort_by or aside_path:
                 stored.unpersist()
@@ -226,7 +227,7 @@ def write_closed_windows(spark: SparkSession, path: str, checkpoint: str, column
         return
     state = spark.read.format("statestore").load(checkpoint)
     closed = state.where(F.unix_millis("key.window.end") <= last["watermark"])
-    _overwrite_batch(closed.select(*(F.expr(value).alias(name) for name, value in columns.items())), last["batch"] + 1, path)
+    overwrite_batch(closed.select(*(F.expr(value).alias(name) for name, value in columns.items())), last["batch"] + 1, path)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

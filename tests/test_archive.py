@@ -12,7 +12,7 @@ import pytest
 
 from rivulet.plans import archive
 
-FEEDS = ["quote_lines", "tick_lines", "trade_lines", "desk_trade_lines", "tick_csv", "purchase_csv", "word_lines"]
+FEEDS = ["quote_lines", "tick_lines", "trade_lines", "desk_trade_lines", "tick_csv", "purchase_csv", "till_csv", "buyer_csv", "employee_json", "word_lines"]
 
 
 @pytest.fixture(scope="module")
