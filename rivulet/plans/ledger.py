@@ -7,13 +7,15 @@ of lines seen.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.records import PURCHASE_OPTIONS, PURCHASE_SCHEMA
 from rivulet.sources.landing import landing_csv
-from rivulet.streaming.jobs import job_paths
-from rivulet.streaming.sinks import latest_snapshot, run_to_end, write_batches
+from rivulet.streaming.jobs import FOLDED_BATCHES, job_paths
+from rivulet.streaming.sinks import BATCH_COLUMN, CurrentView, run_to_end, write_batches
 
 # Where a line stands among all lines: files by arrival, then the line's place in its file.
 PLACE = "struct<arrived_at: timestamp, file_name: string, block: bigint, row: bigint>"
@@ -52,18 +54,18 @@ def _merged(entries: DataFrame) -> DataFrame:
 def purchase_ledger(spark: SparkSession, root: str, work: str, *, files_per_batch: int | None = 1) -> DataFrame:
     """Work new till files into the ledger kept in `work`, and return its current rows.
 
-    Every micro-batch writes the whole ledger anew, so take many files per batch where the
-    ledger is large.  A batch that is repeated after a failure starts from the ledger
-    before it and counts nothing twice.
+    A micro-batch writes only what it knows of its own purchases, so it costs as much as its
+    lines, however long the ledger is.  These parts merge into one row per purchase on reading,
+    and are folded into a base table now and then.  A batch that is repeated after a failure
+    replaces its own part and counts nothing twice.
     """
     out, checkpoint = job_paths(work)
     purchases = landing_csv(
         spark, root, PURCHASE_SCHEMA, header=True, max_files_per_trigger=files_per_batch, options=PURCHASE_OPTIONS, position="block"
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> DataFrame:
-        before = latest_snapshot(batch.sparkSession, out, LEDGER, before=batch_id)
-        return _merged(before.unionByName(_as_entries(batch)))
-
-    run_to_end(write_batches(purchases, out, checkpoint, output_mode="append", transform=merge, snapshots=True))
-    return latest_snapshot(spark, out, LEDGER).select("transactionId", "newest.*", "first_amount", "copies")
+    merged = lambda parts: _merged(parts.drop(BATCH_COLUMN))
+    ledger = CurrentView(spark, out, posixpath.join(work, "view"), ["transactionId"], LEDGER, merged)
+    part = lambda batch, _batch_id: _merged(_as_entries(batch))
+    fold = lambda batch_id: ledger.fold(batch_id) if (batch_id + 1) % FOLDED_BATCHES == 0 else None
+    run_to_end(write_batches(purchases, out, checkpoint, output_mode="append", transform=part, after=fold))
+    return ledger.read().select("transactionId", "newest.*", "first_amount", "copies")

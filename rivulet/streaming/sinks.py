@@ -275,11 +275,15 @@ class CurrentView:
 
     The batches up to some point are folded into a base table, one row a key.  Readers take
     the newest base that is complete, which its success mark tells, and only the batches
-    after it.
+    after it.  `merge`, when given, makes a key's row from all its rows instead, such as their
+    sum; the rows it returns must merge with later ones in the same way.
     """
 
-    def __init__(self, spark: SparkSession, batches: str, bases: str, keys: list[str], schema: str):
-        self.spark, self.batches, self.bases, self.keys, self.schema = spark, batches, bases, keys, schema
+    def __init__(
+        self, spark: SparkSession, batches: str, bases: str, keys: list[str], schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+    ):
+        self.spark, self.batches, self.bases, self.schema = spark, batches, bases, schema
+        self.merge = merge or (lambda rows: latest_per_key(rows, keys))
         self.written: list[int] = []
 
     def _base(self) -> int:
@@ -297,7 +301,7 @@ class CurrentView:
         if base >= 0:
             held = self.spark.read.schema(self.schema).parquet(f"{self.bases}/through={base}")
             rows = rows.unionByName(held.withColumn(BATCH_COLUMN, F.lit(base).cast("long")))
-        return latest_per_key(rows, self.keys)
+        return self.merge(rows)
 
     def fold(self, through: int) -> None:
         """Write a new base that holds all batches up to `through`; of those of this run, two stay."""

@@ -8,6 +8,7 @@ from rivulet.operators.asof import with_latest
 from rivulet.operators.joins import join_lookup
 from rivulet.operators.quarantine import quarantine
 from rivulet.plans import words
+from rivulet.plans import ledger
 from rivulet.plans.ledger import purchase_ledger
 
 
@@ -65,6 +66,17 @@ def test_ledger_does_not_depend_on_how_files_are_batched(spark, landing, folder)
         assert [tuple(r) for r in rows] == [("1", "c", "i", 2.0, 3.0, 3)]
 
 
+def test_ledger_parts_are_folded(spark, landing, folder, monkeypatch):
+    monkeypatch.setattr(ledger, "FOLDED_BATCHES", 2)
+    tills = landing()
+    for amount in (3, 1, 2, 5, 4):
+        tills.land([HEADER, f"1,c,i,{amount}", ",c,i,1"])
+    rows = purchase_ledger(spark, tills.root, f"{folder}/job").collect()
+    assert sorted((tuple(r) for r in rows), key=str) == [("1", "c", "i", 4.0, 3.0, 5)] + [(None, "c", "i", 1.0, 1.0, 1)] * 5
+    # A micro-batch writes its own two purchases, not the ledger.
+    assert spark.read.parquet(f"{folder}/job/out").groupBy("batch").count().where("count <> 2").count() == 0
+
+
 def test_word_count_on_a_fixed_interval(spark, landing, folder):
     feed = landing()
     feed.land(["a b a"])
