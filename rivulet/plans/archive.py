@@ -301,7 +301,7 @@ WITH l AS (
   UNION ALL SELECT 'tick_csv', *, string_split(value, ',') AS f, f[2], f[3], f[1] FROM tick_csv
   UNION ALL SELECT 'trade_lines', *, string_split(value, ' ') AS f, f[2], f[3], f[1] FROM trade_lines
   UNION ALL SELECT 'desk_trade_lines', *, string_split(value, ' ') AS f, f[2], f[3], f[1] FROM desk_trade_lines
-), files AS (SELECT feed, file_name, min(arrived_at) AS landed, list(value ORDER BY line_no) AS lines FROM l GROUP BY ALL),
+), files AS (SELECT feed, file_name, min(arrived_at) AS landed, md5(string_agg(value, chr(10) ORDER BY line_no)) AS lines FROM l GROUP BY ALL),
 typed AS (
   SELECT *, CASE WHEN feed = 'tick_csv' THEN CASE WHEN length(t) = 19 THEN try_strptime(t, '%Y-%m-%d %H:%M:%S') END
                  WHEN regexp_matches(t, '{SQL_EPOCH_MS}') THEN make_timestamp(TRY_CAST(t AS BIGINT) * 1000) END AS "eventTime"
