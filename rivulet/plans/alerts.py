@@ -57,7 +57,7 @@ def jumped(percent: int) -> Column:
     return F.coalesce(apart(F.col("quote.exact"), F.col("previous.exact")), apart(F.col("quote.price"), F.col("previous.price")))
 
 
-def price_jumps(spark: SparkSession, root: str, work: str, *, percent: int = 5, files_per_batch: int | None = 1) -> DataFrame:
+def price_jumps(spark: SparkSession, root: str, work: str, *, percent: int = 5, files_per_batch: int | None = None) -> DataFrame:
     """Raise an alert for each quote whose price is `percent` or more off the id's quote before it.
 
     Lines count in the order in which they were delivered; those that aren't newer than all
