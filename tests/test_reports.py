@@ -43,6 +43,18 @@ def test_also_bought_counts_every_customer(spark, basket_limit):
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_also_bought_moves_baskets_not_pairs(spark):
+    draw = random.Random(6)
+    baskets_of = {f"c{c}": set(draw.sample(range(700), 550)) for c in range(20)}
+    rows = [(customer, f"i{item}") for customer, items in baskets_of.items() for item in items]
+    found = baskets.also_bought(spark.createDataFrame(rows, "customerId string, itemId string"), places=2)
+    shared = Counter(f"i{item}" for items in baskets_of.values() if 7 in items for item in items if item != 7)
+    best = sorted(shared.items(), key=lambda pair: (-pair[1], pair[0]))[:2]
+    assert [(r.other_item, r.customers) for r in found.where("itemId = 'i7'").orderBy("place").collect()] == best
+    exchanges = [line for line in found._jdf.queryExecution().toString().splitlines() if "Exchange" in line]
+    assert exchanges and not any("other_item" in line or "buyers" in line for line in exchanges)
+
+
 def test_revenue_ranking(spark):
     header = "transactionId,customerId,itemId,amountPaid"
     shop = log(spark, {"a": [header, "1,ann,x,1.005", "2,bob,x,9", "3,cid,x,", ",dan,x,2", ",dan,x,2"], "b": [header, "2,bob,x,1.01", "4,eve,x,7"]})
