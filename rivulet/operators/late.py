@@ -21,7 +21,7 @@ from rivulet.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast
 from rivulet.streaming.sinks import BATCH_COLUMN
 
 
-def _interval_ms(text: str) -> int:
+def interval_ms(text: str) -> int:
     amount, unit = text.split()
     scale = {
         "millisecond": 1,
@@ -47,7 +47,7 @@ def _flag_late(rows: DataFrame, time_col: str, size: str, delay: str, broadcast_
     thresholds = watermark_thresholds(rows, time_col)
     side = F.broadcast(thresholds) if fits_broadcast(thresholds, broadcast_limit) else thresholds
     window_end = F.window(time_col, size).end
-    limit = F.col("_seen") - F.expr(f"INTERVAL {_interval_ms(delay)} MILLISECONDS")
+    limit = F.col("_seen") - F.expr(f"INTERVAL {interval_ms(delay)} MILLISECONDS")
     late = F.coalesce(window_end <= limit, F.lit(False))
     return rows.join(side, BATCH_COLUMN, "left").withColumn("_late", late).drop("_seen")
 

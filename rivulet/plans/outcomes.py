@@ -1,8 +1,8 @@
 """The windowed mean of quotes with an account of every line: counted, late or invalid.
 
 Spark's own watermark drops late rows without a trace.  This job keeps the watermark itself,
-in a table, by the same rule: a micro-batch refuses rows of windows that ended at or before
-the newest event time of the batches up to two before it, less the delay.
+by the same rule: a file's rows are refused if their window ended at or before the newest event
+time of the files up to two before it, less the delay.
 """
 
 from __future__ import annotations
@@ -12,53 +12,45 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.records import QUOTES, is_valid_line, record_columns
+from rivulet.operators.records import QUOTES, is_valid_line, parse_records, record_columns
 from rivulet.operators.windows import windowed
 from rivulet.plans.quotes import DELAY, WINDOW
 from rivulet.sources.landing import landing_lines
+from rivulet.streaming.deliveries import Delivery, overwrite_files, take_files
 from rivulet.streaming.jobs import job_paths
-from rivulet.streaming.sinks import overwrite_batch, read_batches, run_to_end, write_batches
+from rivulet.streaming.sinks import overwrite_batch, read_batches
 
-NEWEST = "newest timestamp"
 SUMS = "id string, window_start timestamp, window_end timestamp, total double, quotes long"
 
 
-def quote_line_outcomes(spark: SparkSession, root: str, work: str, *, files_per_batch: int | None = 1) -> DataFrame:
+def quote_line_outcomes(spark: SparkSession, root: str, work: str, *, files_at_once: int | None = None) -> DataFrame:
     """Work new quote files in, and return `batch, file_name, value, outcome` for every line so far.
 
-    The same run adds the counted lines to the windowed mean, which `window_means` reads.  All
-    tables in `work` are written by micro-batch, so a batch that is run again after a failure
-    replaces what it wrote, and a restart changes no outcome.
+    `batch` numbers the files.  The same run adds the counted lines to the windowed mean, which
+    `window_means` reads.  A step that is run again after a failure replaces what it wrote in any
+    table in `work`, and a restart changes no outcome.
     """
-    out, checkpoint = job_paths(work)
-    newest, sums = posixpath.join(work, "newest"), posixpath.join(work, "sums")
-    stored: list[DataFrame] = []
+    out, sums = job_paths(work)[0], posixpath.join(work, "sums")
+
+    def judge(delivery: Delivery) -> None:
+        lines = delivery.numbered(landing_lines(spark, root, stream=False, files=delivery.paths))
+        measures = {"total": F.sum("price"), "quotes": F.count("price"), "newest": F.max(F.unix_micros("timeStamp"))}
+        parts = windowed(parse_records(lines, QUOTES, keep=("batch",)), "timeStamp", WINDOW, measures, keys=("batch", "id")).persist()
+        try:
+            counted = delivery.in_time(parts, DELAY).groupBy("id", "window_start", "window_end")
+            overwrite_batch(counted.agg(F.sum("total").alias("total"), F.sum("quotes").alias("quotes")), delivery.step, sums)
+        finally:
+            parts.unpersist()
 
-    def newest_after(batch_id: int):
-        found = read_batches(spark, newest, NEWEST).where(F.col("batch") == batch_id).first() if batch_id >= 0 else None
-        return found and found["newest"]
-
-    def judge(batch: DataFrame, batch_id: int) -> DataFrame:
         value = F.col("value")
-        typed, valid = record_columns(value, QUOTES), is_valid_line(value, QUOTES)
-        quotes = batch.select("file_name", "value", *[F.when(valid, typed[c]).alias(c) for c in QUOTES.columns])
-        watermark = F.lit(newest_after(batch_id - 2)).cast("timestamp") - F.expr(f"INTERVAL {DELAY}")
-        late = F.window("timeStamp", WINDOW).end <= watermark
         # A window of a null time would drop the row, so invalid lines get some time for it.
-        quotes = quotes.withColumns({"valid": F.col("timeStamp").isNotNull(), "timeStamp": F.coalesce("timeStamp", F.timestamp_seconds(F.lit(0)))})
-        outcome = F.when(~F.col("valid"), "invalid").when(F.col("late"), "late").otherwise("counted")
-        lines = quotes.withColumn("late", late).withColumn("outcome", outcome).persist()
-        stored.append(lines)
-
-        seen = lines.where("valid").agg(F.greatest(F.max("timeStamp"), F.lit(newest_after(batch_id - 1)).cast("timestamp")).alias("newest"))
-        overwrite_batch(seen, batch_id, newest)
-        counted = lines.where("outcome = 'counted'")
-        overwrite_batch(windowed(counted, "timeStamp", WINDOW, {"total": F.sum("price"), "quotes": F.count("price")}, keys=("id",)), batch_id, sums)
-        return lines.select("file_name", "value", "outcome")
+        time = F.coalesce(F.when(is_valid_line(value, QUOTES), record_columns(value, QUOTES)["timeStamp"]), F.timestamp_seconds(F.lit(0)))
+        timed = lines.withColumn("time", time).withColumn("window_end", F.window("time", WINDOW).end)
+        late = delivery.is_late(DELAY)
+        outcome = F.when(~is_valid_line(value, QUOTES), "invalid").when(late, "late").otherwise("counted")
+        overwrite_files(timed.select("batch", "file_name", "value", outcome.alias("outcome")), out)
 
-    lines = landing_lines(spark, root, max_files_per_trigger=files_per_batch).select("file_name", "value")
-    release = lambda _batch_id: stored.pop().unpersist()
-    run_to_end(write_batches(lines, out, checkpoint, output_mode="append", transform=judge, after=release))
+    take_files(spark, root, work, judge, files_at_once=files_at_once)
     return read_batches(spark, out, "file_name string, value string, outcome string").select("batch", "file_name", "value", "outcome")
 
 
