@@ -58,3 +58,15 @@ def test_files_taken_together_count_one_by_one(spark, landing, folder, job):
             job(spark, feed.root, apart)
     assert rows(job(spark, feed.root, together)) == rows(job(spark, feed.root, apart)) != []
     assert (len(steps(together)), len(steps(apart))) == (1, 3)
+
+
+def test_files_without_purchases_have_a_number_too(spark, landing, folder):
+    customers, sales = landing("customers"), landing("sales")
+    customers.land(["customerId,customerName", "1,Ann", "2,Bo"])
+    header = "transactionId,customerId,itemId,amountPaid"
+    for lines in (["t1,1,i,2.5", "t2,2,i,?"], [], ["t3,1,i,1", "t4,9,i,1"], ["t5,2,i,"]):
+        sales.land([header, *lines])
+    feed = spend.customer_spend_updates(spark, sales.root, customers.root, f"{folder}/job")
+    assert {tuple(row) for row in feed.collect()} == {(0, "1", 2.5), (0, "2", None), (2, "1", 3.5), (3, "2", None)}
+    assert len(steps(f"{folder}/job")) == 1
+    assert sorted(name for name in os.listdir(f"{folder}/job/out") if "=" in name) == ["batch=0", "batch=2", "batch=3"]
