@@ -45,6 +45,8 @@ def tick_lines(draw, file):
 
 JOBS = {
     outcomes.quote_line_outcomes: quote_lines,
+    quotes.window_avg_closed: quote_lines,
+    quotes.window_avg_update: quote_lines,
 }
 
 
