@@ -47,6 +47,7 @@ JOBS = {
     outcomes.quote_line_outcomes: quote_lines,
     quotes.window_avg_closed: quote_lines,
     quotes.window_avg_update: quote_lines,
+    quotes.window_avg_with_late_counts: quote_lines,
 }
 
 
