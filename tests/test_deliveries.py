@@ -45,6 +45,7 @@ def tick_lines(draw, file):
 
 JOBS = {
     outcomes.quote_line_outcomes: quote_lines,
+    quotes.running_avg_updates: quote_lines,
     quotes.window_avg_closed: quote_lines,
     quotes.window_avg_update: quote_lines,
     quotes.window_avg_with_late_counts: quote_lines,
