@@ -49,6 +49,8 @@ JOBS = {
     quotes.window_avg_closed: quote_lines,
     quotes.window_avg_update: quote_lines,
     quotes.window_avg_with_late_counts: quote_lines,
+    ticks.csv_watermark_max: tick_lines,
+    ticks.csv_window_max_append: tick_lines,
 }
 
 
