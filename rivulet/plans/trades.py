@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.parsing import field, is_epoch_ms, split_fields
 from rivulet.operators.asof import with_latest
-from rivulet.operators.records import QUOTES, TRADES, accepted_and_rejected, parse_records, reject_lines
+from rivulet.operators.records import QUOTES, TRADES, accepted_and_rejected, is_valid_line, parse_records, reject_lines
 from rivulet.operators.windows import windowed
 from rivulet.sources.landing import landing_lines
 from rivulet.streaming import jobs
+from rivulet.streaming.deliveries import Delivery, FileTotals, closed_windows
 
 
 def trade_stream(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> tuple[DataFrame, DataFrame]:
@@ -77,9 +78,23 @@ def minute_notional_closed(
     size: str = "1 minute",
     delay: str = "2 seconds",
     partitions: int | None = None,
-    files_per_batch: int | None = 1,
+    files_at_once: int | None = None,
 ) -> DataFrame:
-    """Traded value per symbol and minute, each window written once after the watermark closes it."""
-    trades, rejects = trade_stream(spark, root, files_per_batch)
-    sums = windowed(trades, "eventTime", size, {"sum_value": F.sum("value")}, keys=("symbol",), delay=delay)
-    return jobs.append_windows(sums, work, {"sum_value": "value.sum"}, partitions=partitions, aside=rejects)
+    """Traded value per symbol and minute, each window written once after the watermark closes it.
+
+    The watermark moves on with every file, however many are taken at once.
+    """
+
+    def lines(delivery: Delivery) -> DataFrame:
+        return delivery.numbered(landing_lines(spark, root, stream=False, files=delivery.paths))
+
+    def read(delivery: Delivery) -> DataFrame:
+        return parse_records(lines(delivery), TRADES, keep=("batch",)).withColumnRenamed("value", "sum_value")
+
+    def aside(delivery: Delivery) -> DataFrame:
+        return lines(delivery).where(~is_valid_line(F.col("value"), TRADES)).select("file_name", "value", "batch")
+
+    sums = FileTotals(
+        read, ("symbol",), {"sum_value": "double"}, {"sum_value": F.col("sum_value")}, window=("eventTime", size, delay), aside=aside
+    )
+    return closed_windows(spark, root, work, sums, partitions=partitions, files_at_once=files_at_once)

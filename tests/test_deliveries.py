@@ -51,6 +51,7 @@ JOBS = {
     quotes.window_avg_with_late_counts: quote_lines,
     ticks.csv_watermark_max: tick_lines,
     ticks.csv_window_max_append: tick_lines,
+    trades.minute_notional_closed: trade_lines,
 }
 
 
@@ -66,6 +67,16 @@ def test_files_taken_together_count_one_by_one(spark, landing, folder, job):
     assert (len(steps(together)), len(steps(apart))) == (1, 3)
 
 
+def test_closed_windows_equal_those_of_a_stream_with_a_file_per_batch(spark, landing, folder):
+    draw, feed = random.Random(7), landing()
+    for file in range(6):
+        feed.land(trade_lines(draw, file))
+    lines = parse_records(landing_lines(spark, feed.root), TRADES)
+    sums = windowed(lines, "eventTime", "1 minute", {"sum_value": F.sum("value")}, keys=("symbol",), delay="2 seconds")
+    plain = jobs.append_windows(sums, f"{folder}/plain", {"sum_value": "value.sum"}, partitions=2)
+    assert rows(trades.minute_notional_closed(spark, feed.root, f"{folder}/job")) == rows(plain) != []
+
+
 def test_files_without_purchases_have_a_number_too(spark, landing, folder):
     customers, sales = landing("customers"), landing("sales")
     customers.land(["customerId,customerName", "1,Ann", "2,Bo"])
