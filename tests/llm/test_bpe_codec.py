@@ -56,6 +56,16 @@ def test_tokens_are_written_before_the_text_ends(path, library):
     assert max(len(held) for ways in transducer.ways for held, _, _ in ways) <= 10
 
 
+def test_ends_of_rare_words_leave_no_states(path, library):
+    transducer = bpe_codec.Transducer(bpe_codec.read_ranks(path))
+    encoded = lambda text: np.frombuffer(transducer.encode(text.encode()), "<u4").tolist()
+    assert encoded(" quixotrie") == library.encode_ordinary(" quixotrie") and len(transducer.ways) == 1
+    # What texts share is remembered, a step further with each of them.
+    words = [" quixotrie" + end for end in "abcdefghijklmnop"]
+    assert [encoded(word) for word in words] == [library.encode_ordinary(word) for word in words]
+    assert 1 < len(transducer.ways) <= 1 + len(" quixotrie")
+
+
 def test_text_streams_out_as_characters_complete(path):
     ranks = bpe_codec.read_ranks(path)
     stream = bpe_codec.TextStream({rank: token for token, rank in ranks.items()})
